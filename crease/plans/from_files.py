@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import clean, flatten
-from crease.plans import reports
-from crease.session import stage
+from crease.plans import build, ingest, reports
+from crease.session import fresh_dir, stage
 from crease.sources import archives as archive_source
-from crease.sources import files, links
+from crease.sources import csv_tables, files, links
 
 _staged: dict[tuple[str, str, str], DataFrame] = {}
 
@@ -259,3 +259,41 @@ def pending_archives(spark: SparkSession, root: str) -> DataFrame:
 
 def unzip_archives(spark: SparkSession, root: str) -> DataFrame:
     return archive_source.unzip_archives(table(spark, root, "archives"))
+
+
+def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_archives(
+        table(spark, root, "index_pages"), table(spark, root, "fetch_log"), table(spark, root, "archives")
+    )
+
+
+# ------------------------------------------------------------ whole jobs
+#
+# The jobs below write their outputs to a new folder under the work folder
+# and return their status rows.
+
+
+def build_tables(spark: SparkSession, root: str) -> DataFrame:
+    return build.build_tables(table(spark, root, "match_files"), fresh_dir(spark, "build"))
+
+
+def _built(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    out = fresh_dir(spark, "build")
+    build.build_tables(table(spark, root, "match_files"), out)
+    return build.read_built(spark, out)
+
+
+def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    matches, deliveries = _built(spark, root)
+    return build.publish_tables(matches, deliveries, build.parquet_store(fresh_dir(spark, "serving")))
+
+
+def write_csv(spark: SparkSession, root: str) -> DataFrame:
+    matches, deliveries = _built(spark, root)
+    return csv_tables.write_csv(matches, deliveries, fresh_dir(spark, "csv"))
+
+
+def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    return build.run_all_reports(
+        clean_matches(spark, root), flatten_deliveries(spark, root), fresh_dir(spark, "reports")
+    )
