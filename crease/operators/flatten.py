@@ -7,7 +7,7 @@ inside the task that parsed it, with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.columns import route_format
@@ -52,17 +52,20 @@ def outcome_margin(docs: DataFrame) -> DataFrame:
     )
 
 
-def flatten_matches(docs: DataFrame) -> DataFrame:
+def flatten_matches(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One flat match row per accepted document, ``{}`` included, before
     format routing and cleaning.  ``match_type`` is lower-cased (``''`` when
     absent), ``dates`` and ``teams`` are ``[]`` when absent, and everything
-    else is copied as parsed, NULL when absent."""
+    else is copied as parsed, NULL when absent.  Columns named in ``keep``
+    are carried through."""
+
     def info(name: str):
         return F.col(f"doc.info.{name}")
 
     first = F.try_element_at(F.map_entries(info("outcome.by")), F.lit(1))
     empty = F.array().cast("array<string>")
     return docs.select(
+        *keep,
         "path",
         "match_id",
         F.lower(F.coalesce(info("match_type"), F.lit(""))).alias("match_type"),
@@ -99,48 +102,58 @@ def route_formats(matches: DataFrame) -> DataFrame:
     return with_format(matches).select("path", "match_id", "match_type", "format")
 
 
-def balls(docs: DataFrame) -> DataFrame:
-    """One row per ball entry with its positions and raw wickets list.
+def ball_array(doc: str = "doc") -> Column:
+    """Every ball entry of a document as one array, in document order.
 
-    ``innings`` counts every innings from 1 (empty ones and super overs too),
-    ``over`` is the over's own number, ``delivery_in_over`` counts every entry
-    of the over from 1.  Empty or absent lists give no rows.
+    Each element carries ``innings`` (every innings counts from 1, empty ones
+    and super overs too), ``batting_team``, the over's own ``over`` number,
+    ``delivery_in_over`` (every entry of the over counts from 1) and the
+    entry itself.  Absent or empty lists contribute nothing.
     """
-    inn = docs.select(
-        "path",
-        "match_id",
-        F.posexplode(F.col("doc.innings")).alias("_inn_pos", "_inn"),
-    )
-    ovr = inn.select(
-        "path",
-        "match_id",
-        (F.col("_inn_pos") + 1).cast("int").alias("innings"),
-        F.col("_inn.team").alias("batting_team"),
-        F.explode(F.col("_inn.overs")).alias("_over"),
-    )
-    ball = ovr.select(
-        "path",
-        "match_id",
-        "innings",
-        "batting_team",
-        F.col("_over.over").alias("over"),
-        F.posexplode(F.col("_over.deliveries")).alias("_pos", "_d"),
-    )
-    return ball.select(
-        "path",
-        "match_id",
-        "innings",
-        "batting_team",
-        "over",
-        (F.col("_pos") + 1).cast("int").alias("delivery_in_over"),
-        F.col("_d.batter").alias("batter"),
-        F.col("_d.bowler").alias("bowler"),
-        F.col("_d.non_striker").alias("non_striker"),
-        F.col("_d.runs.batter").alias("runs_batter"),
-        F.col("_d.runs.extras").alias("runs_extras"),
-        F.col("_d.runs.total").alias("runs_total"),
-        F.col("_d.wickets").alias("_wickets"),
-    )
+    none = F.array()
+
+    def over_balls(inn, i):
+        def entries(o):
+            return F.coalesce(
+                F.transform(
+                    o["deliveries"],
+                    lambda d, k: F.struct(
+                        (i + 1).cast("int").alias("innings"),
+                        inn["team"].alias("batting_team"),
+                        o["over"].alias("over"),
+                        (k + 1).cast("int").alias("delivery_in_over"),
+                        d.alias("d"),
+                    ),
+                ),
+                none,
+            )
+
+        return F.flatten(F.coalesce(F.transform(inn["overs"], entries), F.array(none)))
+
+    return F.flatten(F.coalesce(F.transform(F.col(f"{doc}.innings"), over_balls), F.array(none)))
+
+
+def ball_columns(ball: str = "_ball") -> list[Column]:
+    b = F.col(ball)
+    return [
+        b["innings"].alias("innings"),
+        b["batting_team"].alias("batting_team"),
+        b["over"].alias("over"),
+        b["delivery_in_over"].alias("delivery_in_over"),
+        b["d"]["batter"].alias("batter"),
+        b["d"]["bowler"].alias("bowler"),
+        b["d"]["non_striker"].alias("non_striker"),
+        b["d"]["runs"]["batter"].alias("runs_batter"),
+        b["d"]["runs"]["extras"].alias("runs_extras"),
+        b["d"]["runs"]["total"].alias("runs_total"),
+        b["d"]["wickets"].alias("_wickets"),
+    ]
+
+
+def balls(docs: DataFrame) -> DataFrame:
+    """One row per ball entry with its positions and raw wickets list."""
+    exploded = docs.select("path", "match_id", F.explode(ball_array()).alias("_ball"))
+    return exploded.select("path", "match_id", *ball_columns())
 
 
 def _last_wicket_columns(wickets: str = "_wickets") -> list:

@@ -84,7 +84,7 @@ def _rejection_reason(content: Column, text: Column, parsed: Column) -> Column:
     )
 
 
-def parse_documents(current: DataFrame) -> DataFrame:
+def parse_documents(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every current ``.json`` file once.
 
     Returns ``path, match_id, doc, reason``: ``doc`` is the parsed document
@@ -92,9 +92,11 @@ def parse_documents(current: DataFrame) -> DataFrame:
     a non-empty explanation for rejected ones, whose ``doc`` is NULL.  A file
     is accepted when its bytes are UTF-8 without a byte-order mark and its
     text is exactly one JSON object that fits the document schema; ``{}`` is
-    accepted.  Parsing is a narrow, per-row step with no shuffle.
+    accepted.  Parsing is a narrow, per-row step with no shuffle.  Columns
+    named in ``keep`` are carried through unchanged.
     """
     staged = json_files(current).select(
+        *keep,
         "path",
         match_id_from_path("path").alias("match_id"),
         "content",
@@ -104,6 +106,7 @@ def parse_documents(current: DataFrame) -> DataFrame:
     reason = _rejection_reason(F.col("content"), F.col("_doc_text"), F.col("_parsed"))
     with_reason = parsed.withColumn("reason", reason)
     return with_reason.select(
+        *keep,
         "path",
         "match_id",
         F.when(
