@@ -48,22 +48,13 @@ def city_donors(routed: DataFrame) -> DataFrame:
     )
 
 
-def _needs_city(routed_col_city: Column, venue: Column) -> Column:
-    return is_blank(routed_col_city) & venue.isNotNull()
-
-
-def fill_city(routed: DataFrame) -> DataFrame:
-    """Add ``city_filled``: a blank city takes the first donor city of the
-    same venue; a NULL venue matches nothing; without a donor it stays."""
-    need = _needs_city(F.col("city"), F.col("venue"))
-    todo = routed.where(need).join(city_donors(routed), "venue", "left")
-    todo = todo.withColumn("city_filled", F.coalesce("_donor_city", "city")).drop("_donor_city")
-    done = routed.where(~need).withColumn("city_filled", F.col("city"))
-    return done.unionByName(todo)
+def needs_city() -> Column:
+    """A blank city at a known venue: the rows that look for a donor city."""
+    return is_blank("city") & F.col("venue").isNotNull()
 
 
 def impute_city(routed: DataFrame) -> DataFrame:
-    return fill_city(routed).select("path", "match_id", "format", "venue", "city", "city_filled")
+    return fill_gaps(routed).select("path", "match_id", "format", "venue", "city", "city_filled")
 
 
 # --------------------------------------------------------------- result (C2)
@@ -111,52 +102,64 @@ def city_event_donors(keyed: DataFrame) -> DataFrame:
     )
 
 
-def event_candidates(keyed: DataFrame) -> DataFrame:
-    """Rows with a blank event name and both tiers of candidates.
+def fill_gaps(routed: DataFrame) -> DataFrame:
+    """Routed rows with ``teams_key``, ``city_filled``, ``event_tier1``,
+    ``event_tier2``, ``event_name_filled`` and ``outcome_result_filled``.
 
-    ``event_tier1`` follows the row's *original* city: a non-blank city needs
-    a donor with exactly that city, a NULL city accepts donors whose city is
-    not ``''``, and a ``''`` city accepts every donor.  ``event_tier2`` is the
-    first same-teams donor whatever its city, season or format.
+    Only rows that need a city or an event name are joined to the three
+    donor lookups; all lookups are built from the raw pool, and tier 1 uses
+    the row's original city, so a filled value is never donated.  For a
+    blank event name, ``event_tier1`` follows the original city: a non-blank
+    city needs a donor with exactly that city, a NULL city accepts donors
+    whose city is not ``''``, and a ``''`` city accepts every donor;
+    ``event_tier2`` is the first same-teams donor whatever its city, season
+    or format.  The filled name is the original non-blank name, else tier
+    1, else tier 2, else the original blank value.
     """
-    blank = keyed.where(is_blank("event_name"))
-    with_city = blank.where(not_blank("city")).join(city_event_donors(keyed), ["teams_key", "city"], "left")
-    no_city = blank.where(is_blank("city")).withColumn("_event_same_city", F.lit(None).cast("string"))
-    joined = with_city.unionByName(no_city).join(team_event_donors(keyed), "teams_key", "left")
+    keyed = with_teams_key(routed)
+    needs = needs_city() | is_blank("event_name")
+    todo = (
+        keyed.where(needs)
+        .join(city_donors(keyed), "venue", "left")
+        .join(city_event_donors(keyed), ["teams_key", "city"], "left")
+        .join(team_event_donors(keyed), "teams_key", "left")
+    )
+    blank_event = is_blank("event_name")
     tier1 = (
-        F.when(not_blank("city"), F.col("_event_same_city"))
+        F.when(~blank_event, F.lit(None).cast("string"))
+        .when(not_blank("city"), F.col("_event_same_city"))
         .when(F.col("city").isNull(), F.col("_event_city_not_empty"))
         .otherwise(F.col("_event_any"))
     )
-    return joined.withColumn("event_tier1", tier1).withColumn("event_tier2", F.col("_event_any")).drop(
-        "_event_same_city", "_event_city_not_empty", "_event_any"
-    )
-
-
-def fill_event(keyed: DataFrame) -> DataFrame:
-    """Add ``event_tier1``, ``event_tier2`` (NULL for rows with a name) and
-    ``event_name_filled``: the original non-blank name, else tier 1, else
-    tier 2, else the original blank value."""
-    todo = event_candidates(keyed).withColumn(
-        "event_name_filled", F.coalesce("event_tier1", "event_tier2", "event_name")
+    todo = (
+        todo.withColumn("city_filled", F.when(needs_city(), F.coalesce("_donor_city", "city")).otherwise(F.col("city")))
+        .withColumn("event_tier1", tier1)
+        .withColumn("event_tier2", F.when(blank_event, F.col("_event_any")))
+        .drop("_donor_city", "_event_same_city", "_event_city_not_empty", "_event_any")
     )
     done = (
-        keyed.where(not_blank("event_name"))
+        keyed.where(~needs)
+        .withColumn("city_filled", F.col("city"))
         .withColumn("event_tier1", F.lit(None).cast("string"))
         .withColumn("event_tier2", F.lit(None).cast("string"))
-        .withColumn("event_name_filled", F.col("event_name"))
     )
-    return done.unionByName(todo)
+    filled = done.unionByName(todo)
+    event = F.when(~is_blank("event_name"), F.col("event_name"))
+    return filled.withColumn(
+        "event_name_filled", F.coalesce(event, "event_tier1", "event_tier2", "event_name")
+    ).withColumn("outcome_result_filled", filled_result())
 
 
 def impute_event_by_city(routed: DataFrame) -> DataFrame:
-    return event_candidates(with_teams_key(routed)).select("path", "match_id", "city", "teams_key", "event_tier1")
+    return (
+        fill_gaps(routed)
+        .where(is_blank("event_name"))
+        .select("path", "match_id", "city", "teams_key", "event_tier1")
+    )
 
 
 def impute_event_by_teams(routed: DataFrame) -> DataFrame:
-    return fill_event(with_teams_key(routed)).select(
-        "path", "match_id", "event_name", "event_tier2", "event_name_filled"
-    )
+    return fill_gaps(routed).select("path", "match_id", "event_name", "event_tier2", "event_name_filled")
 
 
 # ------------------------------------------------------- numbering (C6–C8)
@@ -168,35 +171,31 @@ def coerce_match_number(routed: DataFrame) -> DataFrame:
     )
 
 
-def fill_numbers(kept: DataFrame, number: str = "number", out: str = "event_match_number") -> DataFrame:
-    """Within each ``(format, season, event_name)`` group, rows without a
-    number get ``max + 1, max + 2, …`` (or ``1, 2, …``) in order of
-    ``match_id`` as text, ties by ``path``; numbered rows keep theirs."""
-    maxes = kept.where(F.col(number).isNotNull()).groupBy(*NUMBER_GROUP).agg(F.max(number).alias("base"))
-    have = kept.where(F.col(number).isNotNull()).withColumn(out, F.col(number))
-    missing = kept.where(F.col(number).isNull())
-    numbered = number_within_groups(missing, NUMBER_GROUP, ["match_id", "path"], out=out, base=maxes)
-    return have.unionByName(numbered)
-
-
-def _filled_rows(routed: DataFrame) -> DataFrame:
-    """Routed rows with every filled value, unkeyed rows still present."""
-    keyed = with_teams_key(fill_city(routed))
-    return fill_event(keyed).withColumn("outcome_result_filled", filled_result())
-
-
-def _kept_rows(routed: DataFrame) -> DataFrame:
-    filled = _filled_rows(routed)
+def kept_rows(routed: DataFrame) -> DataFrame:
+    """Filled rows with a season and a (filled) event name, ``event_name``
+    replaced by the filled name; ``''`` is a valid value of both."""
+    filled = fill_gaps(routed)
     kept = filled.where(F.col("season").isNotNull() & F.col("event_name_filled").isNotNull())
     return kept.withColumn("event_name", F.col("event_name_filled"))
 
 
 def drop_unkeyed_matches(routed: DataFrame) -> DataFrame:
-    return _kept_rows(routed).select("path", "match_id", "format", "season", "event_name")
+    return kept_rows(routed).select("path", "match_id", "format", "season", "event_name")
+
+
+def fill_numbers(kept: DataFrame, number: str = "number", out: str = "event_match_number") -> DataFrame:
+    """Within each ``(format, season, event_name)`` group, rows without a
+    number get ``max + 1, max + 2, …`` (or ``1, 2, …``) in order of
+    ``match_id`` as text, ties by ``path``; numbered rows keep theirs and
+    holes and repeats stay.  One skew-safe pass numbers every group."""
+    numbered = number_within_groups(
+        kept, NUMBER_GROUP, ["match_id", "path"], out="_filled", counted=F.col(number).isNull(), base_max=number
+    )
+    return numbered.withColumn(out, F.coalesce(F.col(number), F.col("_filled"))).drop("_filled")
 
 
 def fill_match_number(routed: DataFrame) -> DataFrame:
-    kept = _kept_rows(routed).withColumn("number", decimal_number("event_match_number"))
+    kept = kept_rows(routed).withColumn("number", decimal_number("event_match_number"))
     return fill_numbers(kept.select("path", "match_id", *NUMBER_GROUP, "number")).select(
         "path", "match_id", "format", "season", "event_name", "event_match_number"
     )
@@ -209,7 +208,7 @@ def clean_matches(routed: DataFrame, keep_path: bool = False) -> DataFrame:
     without a season or event name dropped, and ``''`` made NULL in every
     text column (arrays and maps unchanged).  Nothing is de-duplicated.
     """
-    kept = _kept_rows(routed)
+    kept = kept_rows(routed)
     kept = kept.withColumn("city", F.col("city_filled")).withColumn("outcome_result", F.col("outcome_result_filled"))
     kept = kept.withColumn("number", decimal_number("event_match_number")).drop("event_match_number")
     numbered = fill_numbers(kept)

@@ -28,36 +28,49 @@ def number_within_groups(
     keys: list[str],
     order: list[str],
     out: str = "position",
-    base: DataFrame | None = None,
-    base_col: str = "base",
+    counted: Column | None = None,
+    base_max: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the 1-based position of each row within its ``keys``
-    group in ascending ``order``, plus the group's ``base_col`` value from
-    ``base`` (0 when the group has no row there).  ``keys`` + ``order`` must
-    identify rows, so that the numbering is deterministic; NULL keys form a
-    group of their own."""
+    """Add ``out`` to every row.
+
+    For rows where ``counted`` holds (all rows by default), ``out`` is the
+    row's 1-based position among the group's counted rows in ascending
+    ``order``, plus the group's largest ``base_max`` value over all its rows
+    (0 when there is none).  Other rows get NULL.  ``keys`` + ``order`` must
+    identify rows so that the numbering is deterministic; NULL keys form a
+    group of their own.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c).asc_nulls_first() for c in keys + order]
+    flag = F.coalesce(counted, F.lit(False)) if counted is not None else F.lit(True)
+    marked = df.withColumn("_counted", flag)
+    # Counted rows sort first within a group, so within any partition a
+    # group's counted rows form one run at the start of its segment.
+    sort_cols = [F.col(c).asc_nulls_first() for c in keys] + [F.col("_counted").desc()]
+    sort_cols += [F.col(c).asc_nulls_first() for c in order]
     tagged = (
-        df.repartitionByRange(n, *sort_cols)
+        marked.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
-    stats = tagged.groupBy(*keys, "_part").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    if base is not None:
-        b = base.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col(base_col).alias("_base"))
-        stats = stats.join(b, _null_safe_equal(stats, b, [(k, f"_b_{k}") for k in keys]), "left").drop(
-            *[f"_b_{k}" for k in keys]
-        )
-        stats = stats.withColumn("_offset", F.col("_offset") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
+    base = F.max(F.col(base_max)) if base_max else F.lit(None).cast("bigint")
+    stats = tagged.groupBy(*keys, "_part").agg(
+        F.min("_seq").alias("_first"),
+        F.count_if(F.col("_counted")).alias("_n"),
+        base.alias("_m"),
+    )
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.coalesce(F.max("_m").over(group), F.lit(0)),
+    )
     s = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_part").alias("_s_part"), "_first", "_offset")
     cond = _null_safe_equal(tagged, s, [(k, f"_s_{k}") for k in keys]) & (tagged["_part"] == s["_s_part"])
     joined = tagged.join(s, cond, "inner")
-    return joined.withColumn(out, F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1).drop(
-        "_part", "_seq", "_first", "_offset", "_s_part", *[f"_s_{k}" for k in keys]
+    position = F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1
+    return joined.withColumn(out, F.when(F.col("_counted"), position)).drop(
+        "_counted", "_part", "_seq", "_first", "_offset", "_s_part", *[f"_s_{k}" for k in keys]
     )
