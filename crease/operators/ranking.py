@@ -9,6 +9,10 @@ table of per-partition counts gives each partition's offset within the
 group, and a join on ``(group, partition)`` adds the offset back.  That join
 is not skewed, since a hot group is spread over many partitions, and the
 count table is small (at most one row per group and partition).
+
+The range-partitioned, tagged rows are staged once in the work folder
+before they are counted and joined: range bounds come from sampling, and a
+second evaluation of the exchange could cut the partitions differently.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.session import stage
+
 
 def _null_safe_equal(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
@@ -49,11 +55,12 @@ def number_within_groups(
     # group's counted rows form one run at the start of its segment.
     sort_cols = [F.col(c).asc_nulls_first() for c in keys] + [F.col("_counted").desc()]
     sort_cols += [F.col(c).asc_nulls_first() for c in order]
-    tagged = (
+    tagged = stage(
         marked.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
+        .withColumn("_seq", F.monotonically_increasing_id()),
+        "numbered",
     )
     base = F.max(F.col(base_max)) if base_max else F.lit(None).cast("bigint")
     stats = tagged.groupBy(*keys, "_part").agg(

@@ -84,7 +84,7 @@ def density_curve(df: DataFrame, col: str, bins: int, points: int = 200) -> Data
     """
     vc = value_counts(df, col).withColumn("x", F.col("value").cast("double"))
     n = F.sum("n")
-    mean = F.sum(F.col("n") * F.col("x")) / n
+    mean = F.try_divide(F.sum(F.col("n") * F.col("x")), n)
     stats = vc.agg(
         n.alias("total"),
         F.min("x").alias("mn"),
@@ -94,7 +94,7 @@ def density_curve(df: DataFrame, col: str, bins: int, points: int = 200) -> Data
     # Sample variance from the distinct values, in two passes for accuracy.
     mean_s = stats.select("mean").scalar()
     var = vc.agg(
-        (F.sum(F.col("n") * (F.col("x") - mean_s) * (F.col("x") - mean_s)) / (F.sum("n") - 1)).alias("var")
+        F.try_divide(F.sum(F.col("n") * (F.col("x") - mean_s) * (F.col("x") - mean_s)), F.sum("n") - 1).alias("var")
     )
     total = stats.select(F.col("total").cast("double")).scalar()
     mn = stats.select("mn").scalar()
