@@ -102,7 +102,7 @@ def city_event_donors(keyed: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(routed: DataFrame) -> DataFrame:
+def fill_gaps(routed: DataFrame, pool: DataFrame | None = None) -> DataFrame:
     """Routed rows with ``teams_key``, ``city_filled``, ``event_tier1``,
     ``event_tier2``, ``event_name_filled`` and ``outcome_result_filled``.
 
@@ -115,14 +115,18 @@ def fill_gaps(routed: DataFrame) -> DataFrame:
     ``event_tier2`` is the first same-teams donor whatever its city, season
     or format.  The filled name is the original non-blank name, else tier
     1, else tier 2, else the original blank value.
+
+    ``pool`` is the donor pool when it is not the rows themselves (an
+    incremental refill of a few rows against the whole table).
     """
     keyed = with_teams_key(routed)
+    donors = keyed if pool is None else with_teams_key(pool)
     needs = needs_city() | is_blank("event_name")
     todo = (
         keyed.where(needs)
-        .join(city_donors(keyed), "venue", "left")
-        .join(city_event_donors(keyed), ["teams_key", "city"], "left")
-        .join(team_event_donors(keyed), "teams_key", "left")
+        .join(city_donors(donors), "venue", "left")
+        .join(city_event_donors(donors), ["teams_key", "city"], "left")
+        .join(team_event_donors(donors), "teams_key", "left")
     )
     blank_event = is_blank("event_name")
     tier1 = (
@@ -201,6 +205,27 @@ def fill_match_number(routed: DataFrame) -> DataFrame:
     )
 
 
+def clean_columns(numbered: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The clean table's columns in order, ``''`` made NULL in text columns;
+    columns named in ``extra`` are kept in front."""
+    text = set(text_columns(CLEAN_MATCH_SCHEMA))
+    cols = [
+        null_if_empty(f.name).alias(f.name) if f.name in text else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in CLEAN_MATCH_SCHEMA.fields
+    ]
+    return numbered.select(*extra, *cols)
+
+
+def filled_rows(routed: DataFrame, pool: DataFrame | None = None) -> DataFrame:
+    """Kept rows with filled city, result and event name and the coerced
+    original ``number``, before numbering."""
+    filled = fill_gaps(routed, pool)
+    kept = filled.where(F.col("season").isNotNull() & F.col("event_name_filled").isNotNull())
+    kept = kept.withColumn("event_name", F.col("event_name_filled"))
+    kept = kept.withColumn("city", F.col("city_filled")).withColumn("outcome_result", F.col("outcome_result_filled"))
+    return kept.withColumn("number", decimal_number("event_match_number")).drop("event_match_number")
+
+
 def clean_matches(routed: DataFrame, keep_path: bool = False) -> DataFrame:
     """The cleaned match table.
 
@@ -208,15 +233,5 @@ def clean_matches(routed: DataFrame, keep_path: bool = False) -> DataFrame:
     without a season or event name dropped, and ``''`` made NULL in every
     text column (arrays and maps unchanged).  Nothing is de-duplicated.
     """
-    kept = kept_rows(routed)
-    kept = kept.withColumn("city", F.col("city_filled")).withColumn("outcome_result", F.col("outcome_result_filled"))
-    kept = kept.withColumn("number", decimal_number("event_match_number")).drop("event_match_number")
-    numbered = fill_numbers(kept)
-    text = set(text_columns(CLEAN_MATCH_SCHEMA))
-    cols = [
-        null_if_empty(f.name).alias(f.name) if f.name in text else F.col(f.name).cast(f.dataType).alias(f.name)
-        for f in CLEAN_MATCH_SCHEMA.fields
-    ]
-    if keep_path:
-        cols = [F.col("path")] + cols
-    return numbered.select(*cols)
+    numbered = fill_numbers(filled_rows(routed))
+    return clean_columns(numbered, ("path",) if keep_path else ())

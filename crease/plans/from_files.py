@@ -39,6 +39,7 @@ def forget(spark: SparkSession, root: str) -> None:
     """Drop the staged tables of ``root`` so that they are rebuilt."""
     for key in [k for k in _staged if k[0] == spark.sparkContext.applicationId and k[1] == root.rstrip("/")]:
         del _staged[key]
+    _built_dirs.pop((spark.sparkContext.applicationId, root.rstrip("/")), None)
 
 
 # ------------------------------------------------------------- documents
@@ -277,19 +278,27 @@ def build_tables(spark: SparkSession, root: str) -> DataFrame:
     return build.build_tables(table(spark, root, "match_files"), fresh_dir(spark, "build"))
 
 
-def _built(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    out = fresh_dir(spark, "build")
-    build.build_tables(table(spark, root, "match_files"), out)
-    return build.read_built(spark, out)
+_built_dirs: dict[tuple[str, str], str] = {}
+
+
+def built(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The ``matches`` and ``deliveries`` tables of one build of ``root``,
+    built once per session."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key not in _built_dirs:
+        out = fresh_dir(spark, "build")
+        build.build_tables(table(spark, root, "match_files"), out).collect()
+        _built_dirs[key] = out
+    return build.read_built(spark, _built_dirs[key])
 
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
-    matches, deliveries = _built(spark, root)
+    matches, deliveries = built(spark, root)
     return build.publish_tables(matches, deliveries, build.parquet_store(fresh_dir(spark, "serving")))
 
 
 def write_csv(spark: SparkSession, root: str) -> DataFrame:
-    matches, deliveries = _built(spark, root)
+    matches, deliveries = built(spark, root)
     return csv_tables.write_csv(matches, deliveries, fresh_dir(spark, "csv"))
 
 

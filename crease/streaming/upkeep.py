@@ -12,9 +12,10 @@ arrive after a newer one, and exact repeats occur.
   empty).  :func:`current_deliveries` reads the table as its current view:
   the rows of the latest version of every path.
 * :func:`start_matches` runs a ``foreachBatch`` job that merges each batch
-  into a snapshot of current flat match rows and rebuilds the cleaned match
-  table from it, since one new file can change donors and numbering groups
-  of other matches.  Every batch writes versioned folders named after its
+  into a snapshot of current flat match rows and updates the filled and
+  numbered match state: one new file can change the donors and numbering
+  groups of other matches, so the rows it can affect are refilled against
+  the current pool and the touched numbering groups are renumbered.  Every batch writes versioned folders named after its
   batch id, so a replayed batch rewrites the same folders; a commit file
   marks the version readers may use.
 
@@ -35,8 +36,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from crease.functions.columns import is_blank
 from crease.operators import clean, flatten
 from crease.schemas import DELIVERY_SCHEMA, MATCH_FILES_SCHEMA
+from crease.session import stage
 from crease.sources import files
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -157,22 +160,84 @@ def _flat_versions(batch: DataFrame) -> DataFrame:
     return flatten.flatten_matches(parsed, keep=("modified_at", "accepted"))
 
 
+def _routed(snapshot: DataFrame) -> DataFrame:
+    return flatten.with_format(snapshot.where(F.col("accepted")).drop("accepted", "modified_at"))
+
+
+def _refill(spark: SparkSession, prior: DataFrame, state: DataFrame, newer: DataFrame, current: DataFrame) -> DataFrame:
+    """The filled and numbered rows after ``newer`` replaced its paths.
+
+    Only rows whose values can change are refilled: the changed paths, rows
+    with a blank city at a venue a changed row had or has, and rows with a
+    blank event name whose team key a changed row had or has.  Their donors
+    come from the current rows that share one of their venues or team keys.
+    Numbering groups touched by a refilled row (before or after) are then
+    renumbered whole; every other row is copied from the previous state.
+    """
+    changed_paths = newer.select("path").distinct()
+    changed = _routed(prior.join(changed_paths, "path", "left_semi")).unionByName(_routed(newer))
+    changed = clean.with_teams_key(changed)
+    venues = changed.where(F.col("venue").isNotNull()).select("venue").distinct().withColumn("_v", F.lit(True))
+    keys = changed.select("teams_key").distinct().withColumn("_k", F.lit(True))
+    routed = clean.with_teams_key(_routed(current))
+    flagged = (
+        routed.join(venues, "venue", "left")
+        .join(keys, "teams_key", "left")
+        .join(changed_paths.withColumn("_p", F.lit(True)), "path", "left")
+    )
+    redo = flagged.where(
+        F.col("_p").isNotNull()
+        | (F.col("_v").isNotNull() & clean.needs_city())
+        | (F.col("_k").isNotNull() & is_blank("event_name"))
+    ).drop("_v", "_k", "_p", "teams_key")
+    redo_venues = redo.where(F.col("venue").isNotNull()).select("venue").distinct()
+    redo_keys = clean.with_teams_key(redo).select("teams_key").distinct()
+    pool = routed.join(redo_venues, "venue", "left_semi").unionByName(
+        routed.join(redo_keys, "teams_key", "left_semi")
+    ).drop("teams_key")
+    refilled = clean.filled_rows(redo, pool)
+
+    replaced = redo.select("path").unionByName(changed_paths).distinct()
+    groups = (
+        state.join(replaced, "path", "left_semi").select(*clean.NUMBER_GROUP)
+        .unionByName(refilled.select(*clean.NUMBER_GROUP))
+        .distinct()
+    )
+    kept = state.join(replaced, "path", "left_anti")
+    members = kept.join(groups, clean.NUMBER_GROUP, "left_semi").drop("event_match_number")
+    untouched = kept.join(groups, clean.NUMBER_GROUP, "left_anti")
+    renumbered = clean.fill_numbers(members.unionByName(refilled.select(*members.columns)))
+    return untouched.unionByName(renumbered.select(*untouched.columns))
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Merge one micro-batch into the snapshot and rebuild the clean table."""
+    """Merge one micro-batch into the snapshot and update the clean state.
+
+    The first batch fills and numbers every row; later batches refill only
+    the rows the batch can affect (see :func:`_refill`).  Outputs go to
+    folders named after the batch id and a commit file is written last, so a
+    replayed batch rewrites the same folders from the same inputs.
+    """
     prior_id = _committed(spark, folder, below=batch_id)
     incoming = _flat_versions(batch)
     if prior_id is None:
+        newer = incoming
         merged = incoming
     else:
         prior = spark.read.parquet(f"{folder}/snapshot/v={prior_id}")
         newer = incoming.join(prior.select("path", F.col("modified_at").alias("_old")), "path", "left").where(
             F.col("_old").isNull() | (F.col("modified_at") > F.col("_old"))
         ).drop("_old")
+        newer = stage(newer, "stream-newer")
         merged = prior.join(newer.select("path"), "path", "left_anti").unionByName(newer)
     merged.write.mode("overwrite").parquet(f"{folder}/snapshot/v={batch_id}")
-    snapshot = spark.read.parquet(f"{folder}/snapshot/v={batch_id}")
-    routed = flatten.with_format(snapshot.where(F.col("accepted")).drop("accepted", "modified_at"))
-    clean.clean_matches(routed).write.mode("overwrite").parquet(f"{folder}/clean/v={batch_id}")
+    current = spark.read.parquet(f"{folder}/snapshot/v={batch_id}")
+    if prior_id is None:
+        state = clean.fill_numbers(clean.filled_rows(_routed(current)))
+    else:
+        prior_state = spark.read.parquet(f"{folder}/state/v={prior_id}")
+        state = _refill(spark, prior, prior_state, newer, current)
+    state.write.mode("overwrite").parquet(f"{folder}/state/v={batch_id}")
     _commit(spark, folder, batch_id)
 
 
@@ -192,4 +257,4 @@ def current_matches(spark: SparkSession, folder: str) -> DataFrame:
     batch_id = _committed(spark, folder)
     if batch_id is None:
         raise RuntimeError(f"no committed batch under {folder}")
-    return spark.read.parquet(f"{folder}/clean/v={batch_id}")
+    return clean.clean_columns(spark.read.parquet(f"{folder}/state/v={batch_id}"))

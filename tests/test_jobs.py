@@ -189,3 +189,41 @@ def test_streams_follow_latest_versions_across_restarts(spark):
     assert sorted(r.batter for r in got_d.collect()) == ["keep", "new"]
     expected_m = clean.clean_matches(flatten.with_format(flatten.flatten_matches(docs)))
     assert _bag(upkeep.current_matches(spark, f"{work}/m")) == _bag(expected_m)
+
+
+def _match(match_type, venue, city, event, teams, number=None) -> bytes:
+    # Invented match header without balls.
+    info = {"match_type": match_type, "season": "2020", "venue": venue, "teams": teams}
+    if city is not None:
+        info["city"] = city
+    if event is not None:
+        info["event"] = {"name": event, **({"match_number": number} if number is not None else {})}
+    return json.dumps({"info": info}).encode()
+
+
+def test_stream_matches_refills_when_a_new_donor_arrives(spark):
+    work = tempfile.mkdtemp(prefix="crease-stream-")
+    source, t = f"{work}/source", dt.datetime(2026, 10, 1)
+    os.makedirs(source)
+    batches = [
+        [("file:/x/t/50.json", t, _match("Test", "V", None, None, ["X", "Y"])),
+         ("file:/x/t/60.json", t, _match("T20", "V", "C2", "E2", ["X", "Y"])),
+         ("file:/x/t/70.json", t, _match("Test", "W", "C9", "E1", ["P", "Q"], 4))],
+        [("file:/x/t/40.json", t, _match("Test", "V", "C1", "E1", ["Y", "X"]))],
+        [("file:/x/t/70.json", t + dt.timedelta(hours=1), b"[]")],
+    ]
+    out = f"{work}/m"
+    for rows in batches:
+        data = [(p, m, len(b), b) for p, m, b in rows]
+        spark.createDataFrame(data, "path string, modified_at timestamp, length long, content binary").coalesce(1).write.mode("append").parquet(source)
+        q = upkeep.start_matches(upkeep.file_stream(spark, source), out, f"{out}-ck")
+        q.processAllAvailable()
+        q.stop()
+    all_rows = [(p, m, len(b), b) for rows in batches for p, m, b in rows]
+    batch = spark.createDataFrame(all_rows, "path string, modified_at timestamp, length long, content binary")
+    docs = files.read_documents(files.parse_documents(files.current_files(batch)))
+    expected = clean.clean_matches(flatten.with_format(flatten.flatten_matches(docs)))
+    got = upkeep.current_matches(spark, out)
+    assert _bag(got) == _bag(expected)
+    row = {r.match_id: (r.city, r.event_name, r.event_match_number) for r in got.collect()}
+    assert row["50"] == ("C1", "E1", 2) and row["40"] == ("C1", "E1", 1) and "70" not in row
