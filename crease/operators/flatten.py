@@ -12,32 +12,6 @@ from pyspark.sql import functions as F
 
 from crease.functions.columns import route_format
 
-MATCH_OUTPUT = [
-    "path",
-    "match_id",
-    "match_type",
-    "season",
-    "venue",
-    "city",
-    "dates",
-    "teams",
-    "toss_winner",
-    "toss_decision",
-    "outcome_result",
-    "outcome_winner",
-    "outcome_type",
-    "outcome_by",
-    "event_name",
-    "event_match_number",
-    "balls_per_over",
-    "match_type_number",
-    "overs",
-    "gender",
-    "officials",
-    "player_of_match",
-    "team_type",
-]
-
 
 def outcome_margin(docs: DataFrame) -> DataFrame:
     """Margin type and size: the first entry of ``info.outcome.by`` in the
@@ -156,7 +130,9 @@ def balls(docs: DataFrame) -> DataFrame:
     return exploded.select("path", "match_id", *ball_columns())
 
 
-def _last_wicket_columns(wickets: str = "_wickets") -> list:
+def last_wicket_columns(wickets: str = "_wickets") -> list:
+    """``wicket_kind``, ``wicket_player_out`` and ``wicket_fielders`` from
+    the last entry of a ball's wickets list."""
     w = F.try_element_at(F.col(wickets), F.lit(-1))
     names = F.filter(F.transform(w["fielders"], lambda f: f["name"]), lambda n: n.isNotNull() & (n != ""))
     return [
@@ -171,13 +147,13 @@ def flatten_deliveries(docs: DataFrame) -> DataFrame:
     wicket of the ball in ``wicket_kind``/``wicket_player_out`` and its named
     fielders in ``wicket_fielders`` (``[]`` when none, NULL without a wicket)."""
     b = balls(docs)
-    return b.select(*[c for c in b.columns if c != "_wickets"], *_last_wicket_columns())
+    return b.select(*[c for c in b.columns if c != "_wickets"], *last_wicket_columns())
 
 
 def last_wicket(docs: DataFrame) -> DataFrame:
     """Balls with at least one wicket and the last entry of their list."""
     b = balls(docs).where(F.size("_wickets") > 0)
-    cols = _last_wicket_columns()
+    cols = last_wicket_columns()
     return b.select(
         "path",
         "match_id",
@@ -193,4 +169,4 @@ def last_wicket(docs: DataFrame) -> DataFrame:
 def wicket_fielders(docs: DataFrame) -> DataFrame:
     """Balls with at least one wicket and the named fielders of the last one."""
     b = balls(docs).where(F.size("_wickets") > 0)
-    return b.select("path", "match_id", "innings", "over", "delivery_in_over", _last_wicket_columns()[2])
+    return b.select("path", "match_id", "innings", "over", "delivery_in_over", last_wicket_columns()[2])

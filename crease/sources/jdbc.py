@@ -8,7 +8,7 @@ the rows sent per batch.  The writer runs one connection per partition, so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_ROWS = 50_000
 
@@ -30,8 +30,9 @@ def write_jdbc(
     writer.save()
 
 
-def count_jdbc(df_reader_session, url: str, table: str, properties: dict[str, str] | None = None) -> int:
-    reader = df_reader_session.read.format("jdbc").option("url", url).option(
+def count_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> int:
+    """Rows now in a JDBC table."""
+    reader = spark.read.format("jdbc").option("url", url).option(
         "query", f"SELECT COUNT(*) AS n FROM {table}"
     )
     for k, v in (properties or {}).items():

@@ -100,7 +100,7 @@ def delivery_rows(versions: DataFrame) -> DataFrame:
     parsed = files.parse_documents(versions, keep=("modified_at",))
     exploded = parsed.select("path", "match_id", "modified_at", F.explode_outer(flatten.ball_array()).alias("_ball"))
     b = exploded.select("path", "match_id", "modified_at", *flatten.ball_columns())
-    return b.select(*[c for c in b.columns if c != "_wickets"], *flatten._last_wicket_columns()).select(*_STREAM_COLUMNS)
+    return b.select(*[c for c in b.columns if c != "_wickets"], *flatten.last_wicket_columns()).select(*_STREAM_COLUMNS)
 
 
 def start_deliveries(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
