@@ -185,17 +185,20 @@ def _refill(spark: SparkSession, prior: DataFrame, state: DataFrame, newer: Data
         .join(keys, "teams_key", "left")
         .join(changed_paths.withColumn("_p", F.lit(True)), "path", "left")
     )
-    redo = flagged.where(
-        F.col("_p").isNotNull()
-        | (F.col("_v").isNotNull() & clean.needs_city())
-        | (F.col("_k").isNotNull() & is_blank("event_name"))
-    ).drop("_v", "_k", "_p", "teams_key")
+    redo = stage(
+        flagged.where(
+            F.col("_p").isNotNull()
+            | (F.col("_v").isNotNull() & clean.needs_city())
+            | (F.col("_k").isNotNull() & is_blank("event_name"))
+        ).drop("_v", "_k", "_p", "teams_key"),
+        "stream-redo",
+    )
     redo_venues = redo.where(F.col("venue").isNotNull()).select("venue").distinct()
     redo_keys = clean.with_teams_key(redo).select("teams_key").distinct()
     pool = routed.join(redo_venues, "venue", "left_semi").unionByName(
         routed.join(redo_keys, "teams_key", "left_semi")
     ).drop("teams_key")
-    refilled = clean.filled_rows(redo, pool)
+    refilled = stage(clean.filled_rows(redo, pool), "stream-refilled")
 
     replaced = redo.select("path").unionByName(changed_paths).distinct()
     groups = (
