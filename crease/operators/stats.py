@@ -45,7 +45,7 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     goes to bin ``floor(bins * (x - lo) / (hi - lo))`` computed in exact
     decimal arithmetic, the maximum into the last bin.
     """
-    vc = value_counts(df, col).withColumn("x", F.col("value").cast("decimal(38,6)"))
+    vc = value_counts(df, col).withColumn("x", F.col("value").cast("decimal(24,6)"))
     stats = vc.agg(F.min("x").alias("mn"), F.max("x").alias("mx"), F.sum("n").alias("total"))
     stats = stats.where(F.col("total") > 0).select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - F.lit(0.5)).otherwise(F.col("mn")).alias("lo"),
@@ -53,9 +53,14 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     )
     lo = stats.select("lo").scalar()
     hi = stats.select("hi").scalar()
-    raw_bin = F.floor((F.col("x") - lo) * F.lit(bins) / (hi - lo))
+    # floor(num / den) from a decimal quotient rounded to a few places can be
+    # one too high just below a bin edge; exact products settle it.
+    num = (F.col("x") - lo) * F.lit(bins)
+    den = hi - lo
+    guess = F.floor(num / den)
+    exact = F.when(guess * den > num, guess - 1).otherwise(guess)
     counts = (
-        vc.withColumn("bin", F.least(raw_bin, F.lit(bins - 1)).cast("int"))
+        vc.withColumn("bin", F.least(exact, F.lit(bins - 1)).cast("int"))
         .groupBy("bin")
         .agg(F.sum("n").alias("count"))
     )
