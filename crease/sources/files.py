@@ -38,11 +38,12 @@ def current_files(files: DataFrame) -> DataFrame:
     a partial group limit before the shuffle, so each map task sends at most
     one row per path: a path with a huge number of versions or copies does not
     pile up in one task, and superseded content is dropped before it crosses
-    the network.
+    the network.  ``modified_at`` is returned as a timestamp; stored times
+    without a zone are read in the session time zone.
     """
     w = Window.partitionBy("path").orderBy(F.col("modified_at").desc())
     return (
-        files.select("path", "modified_at", "length", "content")
+        files.select("path", F.col("modified_at").cast("timestamp").alias("modified_at"), "length", "content")
         .withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)
         .drop("_version_rank")
