@@ -1,12 +1,13 @@
 """Command line for the batch jobs, for use with ``spark-submit``.
 
-    spark-submit -m crease build   --files /data/cricket/match_files --out /data/cricket/built
-    spark-submit -m crease publish --built /data/cricket/built --out /data/cricket/serving
-    spark-submit -m crease reports --built /data/cricket/built --out /data/cricket/reports
-    spark-submit -m crease csv     --built /data/cricket/built --out /data/cricket/csv
-    spark-submit -m crease ingest  --pages P --log L --archives A --files-table F --log-table T
+    spark-submit --py-files crease.zip crease/__main__.py build   --files /data/cricket/match_files --out /data/cricket/built
+    spark-submit --py-files crease.zip crease/__main__.py publish --built /data/cricket/built --out /data/cricket/serving
+    spark-submit --py-files crease.zip crease/__main__.py reports --built /data/cricket/built --out /data/cricket/reports
+    spark-submit --py-files crease.zip crease/__main__.py csv     --built /data/cricket/built --out /data/cricket/csv
+    spark-submit --py-files crease.zip crease/__main__.py ingest  --pages P --log L --archives A --files-table F --log-table T
 
-(or ``python -m crease …`` with a local session).  Each command prints its
+(``crease.zip`` is the zipped package), or ``python -m crease …`` with a
+local session.  Each command prints its
 status table.  The session's ``spark.checkpoint.dir`` names the shared folder
 for staged intermediate tables.
 """
