@@ -6,7 +6,7 @@ service's tables as Parquet (``match_files.parquet``, ``index_pages.parquet``,
 
 The current match files are parsed once per session and folder and staged
 as Parquet in the work folder (see :mod:`crease.session`); the cleaned match
-table is staged the same way.  Later queries read the staged files, pruned to
+table and the flat ball rows are staged the same way.  Later queries read the staged files, pruned to
 the columns they use, instead of re-reading and re-parsing the raw documents.
 Call :func:`forget` after the tables under a folder have changed.
 """
@@ -82,7 +82,9 @@ def route_formats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return flatten.flatten_deliveries(documents(spark, root))
+    """The ball rows, staged flat once so that reports read only the two or
+    three columns they use instead of the nested innings."""
+    return _memo(spark, root, "deliveries", lambda: flatten.flatten_deliveries(documents(spark, root)))
 
 
 def last_wicket(spark: SparkSession, root: str) -> DataFrame:

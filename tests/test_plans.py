@@ -42,11 +42,19 @@ def test_ball_reports_combine_per_match_before_joining(spark, data_dir):
     assert "Aggregate [match_id" in text[join_at:]
 
 
-def test_delivery_scan_reads_only_innings(spark, data_dir):
-    df = from_files.flatten_deliveries(spark, f"{data_dir}/sf0.001")
-    text = plan(df)
-    scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
-    assert "innings" in scan and "player_of_match" not in scan
+def test_ball_reports_read_only_the_columns_they_use(spark, data_dir):
+    text = plan(from_files.top_batters(spark, f"{data_dir}/sf0.001"))
+    schemas = [line[line.index("ReadSchema"):] for line in text.splitlines() if "ReadSchema" in line]
+    assert any(s.startswith("ReadSchema: struct<match_id:string,batter:string,runs_batter:int>") for s in schemas)
+
+
+def test_match_rows_read_only_the_header(spark, data_dir):
+    from crease.operators import flatten
+
+    docs = from_files.documents(spark, f"{data_dir}/sf0.001")
+    text = plan(flatten.flatten_matches(docs))
+    scan = [line for line in text.splitlines() if "ReadSchema" in line][0]
+    assert "info" in scan and "innings" not in scan
 
 
 def test_archive_expansion_is_the_python_step(spark, data_dir):
