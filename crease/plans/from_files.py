@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import clean, flatten
-from crease.plans import build, ingest, reports
+from crease.plans import build, ingest, quality, reports
 from crease.session import fresh_dir, stage
 from crease.sources import archives as archive_source
 from crease.sources import csv_tables, files, links
@@ -308,3 +308,14 @@ def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     return build.run_all_reports(
         clean_matches(spark, root), flatten_deliveries(spark, root), fresh_dir(spark, "reports")
     )
+
+
+# ---------------------------------------------------------- data quality
+
+
+def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.rejection_summary(parsed_documents(spark, root))
+
+
+def venue_city_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.venue_city_conflicts(routed(spark, root))

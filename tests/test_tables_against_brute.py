@@ -203,3 +203,26 @@ def test_overs_statistics(spark, case):
     assert [g[3] for g in got] == [e[3] for e in brute.histogram(values, 15)]
     dens = [tuple(r) for r in from_files.overs_density(spark, case["root"]).collect()]
     assert len(dens) == len(brute.kde([float(v) for v in values], 15))
+
+
+def test_rejection_summary(spark, case):
+    got = {r.folder: (r.json_files, r.rejected) for r in from_files.rejection_summary(spark, case["root"]).collect()}
+    expected = Counter(), Counter()
+    for p in list(case["accepted"]) + list(case["rejected"]):
+        expected[0][p.rsplit("/", 1)[0]] += 1
+    for p in case["rejected"]:
+        expected[1][p.rsplit("/", 1)[0]] += 1
+    assert got == {f: (expected[0][f], expected[1][f]) for f in expected[0]}
+
+
+def test_venue_city_conflicts(spark, case):
+    routed = [dict(m, format=brute.route(m["match_type"])) for m in brute.flat_matches(case["accepted"])]
+    routed = [m for m in routed if m["format"] and m["venue"] is not None]
+    cities, n = {}, Counter()
+    for m in routed:
+        n[m["venue"]] += 1
+        if not brute.blank(m["city"]):
+            cities.setdefault(m["venue"], set()).add(m["city"])
+    expected = {v: (len(c), n[v]) for v, c in cities.items() if len(c) > 1}
+    got = {r.venue: (r.cities, r.matches) for r in from_files.venue_city_conflicts(spark, case["root"]).collect()}
+    assert got == expected
