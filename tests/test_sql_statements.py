@@ -1,4 +1,4 @@
-"""Queries that plain SQL can state, compared with the same SQL in DuckDB."""
+"""Queries that plain SQL can state, compared with that SQL run in DuckDB."""
 
 from __future__ import annotations
 
