@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crease.functions.columns import null_if_empty
 from crease.operators import clean, flatten
 from crease.plans import reports
-from crease.schemas import DELIVERY_SCHEMA, MATCH_SCHEMA, text_columns
+from crease.schemas import CLEAN_MATCH_SCHEMA, DELIVERY_SCHEMA, MATCH_SCHEMA, text_columns
 from crease.session import stage
 from crease.sources import csv_tables, files, jdbc
 
@@ -46,11 +46,17 @@ def build_tables(match_files: DataFrame, out: str) -> DataFrame:
     out = out.rstrip("/")
     parsed = stage(files.parse_documents(files.current_files(match_files)), "documents")
     docs = files.read_documents(parsed)
-    matches = clean.clean_matches(flatten.with_format(flatten.flatten_matches(docs)))
-    matches.write.mode("overwrite").partitionBy("format").parquet(f"{out}/matches")
-    delivery_table(docs).write.mode("overwrite").parquet(f"{out}/deliveries")
-    files.quarantine_documents(parsed).write.mode("overwrite").parquet(f"{out}/rejected_files")
-    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in BUILT_TABLES]
+    outputs = {
+        "matches": clean.clean_matches(flatten.with_format(flatten.flatten_matches(docs))),
+        "deliveries": delivery_table(docs),
+        "rejected_files": files.quarantine_documents(parsed),
+    }
+    for name, df in outputs.items():
+        writer = df.write.mode("overwrite")
+        if name == "matches":
+            writer = writer.partitionBy("format")
+        writer.parquet(f"{out}/{name}")
+    counts = [(name, spark.read.schema(df.schema).parquet(f"{out}/{name}").count()) for name, df in outputs.items()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -58,9 +64,9 @@ def read_built(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The ``matches`` and ``deliveries`` tables of a build, columns in
     schema order."""
     out = out.rstrip("/")
-    m = spark.read.parquet(f"{out}/matches")
+    m = spark.read.schema(CLEAN_MATCH_SCHEMA).parquet(f"{out}/matches")
     m = m.select("format", *MATCH_SCHEMA.fieldNames())
-    return m, spark.read.parquet(f"{out}/deliveries")
+    return m, spark.read.schema(DELIVERY_SCHEMA).parquet(f"{out}/deliveries")
 
 
 # ---------------------------------------------------------------- publish
@@ -80,12 +86,15 @@ def serving_sources(matches: DataFrame, deliveries: DataFrame) -> dict[str, Data
 def parquet_store(base: str) -> tuple[Callable[[DataFrame, str], None], Callable[[SparkSession, str], int]]:
     """Parquet folders ``<base>/<table>``."""
     base = base.rstrip("/")
+    schemas: dict = {}
 
     def write(df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").parquet(f"{base}/{name}")
+        schemas[name] = df.schema
 
     def count(spark: SparkSession, name: str) -> int:
-        return spark.read.parquet(f"{base}/{name}").count()
+        reader = spark.read.schema(schemas[name]) if name in schemas else spark.read
+        return reader.parquet(f"{base}/{name}").count()
 
     return write, count
 

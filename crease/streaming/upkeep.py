@@ -92,6 +92,9 @@ def newer_versions(stream: DataFrame) -> DataFrame:
 
 
 _STREAM_COLUMNS = ["path", "modified_at", *DELIVERY_SCHEMA.fieldNames()]
+_STREAM_SCHEMA = T.StructType(
+    [T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType()), *DELIVERY_SCHEMA.fields]
+)
 
 
 def delivery_rows(versions: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def start_deliveries(stream: DataFrame, table: str, checkpoint: str, trigger: di
 def current_deliveries(spark: SparkSession, table: str) -> DataFrame:
     """The current view of a streamed delivery table: for each path only
     the balls of its latest version."""
-    rows = spark.read.parquet(table)
+    rows = spark.read.schema(_STREAM_SCHEMA).parquet(table)
     latest = rows.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
     current = rows.join(latest, ["path", "modified_at"], "left_semi").where(F.col("innings").isNotNull())
     return current.select("path", *DELIVERY_SCHEMA.fieldNames())

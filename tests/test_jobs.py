@@ -227,3 +227,17 @@ def test_stream_matches_refills_when_a_new_donor_arrives(spark):
     assert _bag(got) == _bag(expected)
     row = {r.match_id: (r.city, r.event_name, r.event_match_number) for r in got.collect()}
     assert row["50"] == ("C1", "E1", 2) and row["40"] == ("C1", "E1", 1) and "70" not in row
+
+
+def test_empty_inputs_give_empty_tables(spark):
+    from crease.schemas import MATCH_FILES_SCHEMA
+
+    empty = spark.createDataFrame([], MATCH_FILES_SCHEMA)
+    out = tempfile.mkdtemp(prefix="crease-empty-")
+    counts = {r.table_name: r.rows for r in build.build_tables(empty, out).collect()}
+    assert counts == {"matches": 0, "deliveries": 0, "rejected_files": 0}
+    m, d = build.read_built(spark, out)
+    status = {r.report: r.status for r in build.run_all_reports(m, d, tempfile.mkdtemp(prefix="crease-empty-")).collect()}
+    assert set(status.values()) <= {"empty", "ok"}
+    assert status["match_correlations"] == "ok"
+    assert reports.margin_histogram(m).count() == 0 and reports.margin_density(m).count() == 0
