@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from crease.session import fresh_dir, stage, work_dir
 
 
@@ -21,4 +19,4 @@ def test_stage_round_trips_rows_and_schema(spark):
     empty = stage(df.where("k > 5"), "probe")
     assert empty.count() == 0 and empty.schema == df.schema
     path = staged.inputFiles()[0]
-    assert path.split(":", 1)[-1].startswith(work_dir(spark).split(":", 1)[-1]) or os.path.exists(path)
+    assert path.split(":", 1)[-1].lstrip("/").startswith(work_dir(spark).split(":", 1)[-1].lstrip("/"))
