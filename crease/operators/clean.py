@@ -10,8 +10,10 @@ key: Spark combines it map-side, so a key shared by a huge number of rows
 
 Only rows that need a value are joined to the lookups; the other rows bypass
 the joins and are unioned back, so the big majority of rows is never
-shuffled for a lookup it does not use, and a NULL lookup key never gathers
-rows into one partition.
+shuffled for a lookup it does not use.  A row that needs only an event name
+may carry a NULL venue into the city lookup join; such rows cannot match,
+and AQE splits a join partition that grows skewed, or broadcasts the lookup
+when its runtime size is small.
 """
 
 from __future__ import annotations
