@@ -91,18 +91,26 @@ def newer_versions(stream: DataFrame) -> DataFrame:
     )
 
 
-_STREAM_COLUMNS = ["path", "modified_at", *DELIVERY_SCHEMA.fieldNames()]
+_STREAM_COLUMNS = ["path", "modified_at", "reason", *DELIVERY_SCHEMA.fieldNames()]
 _STREAM_SCHEMA = T.StructType(
-    [T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType()), *DELIVERY_SCHEMA.fields]
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+        *DELIVERY_SCHEMA.fields,
+    ]
 )
 
 
 def delivery_rows(versions: DataFrame) -> DataFrame:
     """Flattened balls of each version, or one marker row (``innings`` NULL)
-    for a version without balls, so that it still supersedes older rows."""
+    for a version without balls, so that it still supersedes older rows.  A
+    rejected version's marker carries its ``reason``."""
     parsed = files.parse_documents(versions, keep=("modified_at",))
-    exploded = parsed.select("path", "match_id", "modified_at", F.explode_outer(flatten.ball_array()).alias("_ball"))
-    b = exploded.select("path", "match_id", "modified_at", *flatten.ball_columns())
+    exploded = parsed.select(
+        "path", "match_id", "modified_at", "reason", F.explode_outer(flatten.ball_array()).alias("_ball")
+    )
+    b = exploded.select("path", "match_id", "modified_at", "reason", *flatten.ball_columns())
     return b.select(*[c for c in b.columns if c != "_wickets"], *flatten.last_wicket_columns()).select(*_STREAM_COLUMNS)
 
 
@@ -120,15 +128,24 @@ def start_deliveries(stream: DataFrame, table: str, checkpoint: str, trigger: di
     return writer.start()
 
 
+def _latest_rows(spark: SparkSession, table: str) -> DataFrame:
+    rows = spark.read.schema(_STREAM_SCHEMA).parquet(table)
+    latest = rows.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
+    return rows.join(latest, ["path", "modified_at"], "left_semi")
+
+
 def current_deliveries(spark: SparkSession, table: str) -> DataFrame:
     """The current view of a streamed delivery table: for each path only
     the balls of its latest version."""
-    rows = spark.read.schema(_STREAM_SCHEMA).parquet(table)
-    latest = rows.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
-    current = rows.join(latest, ["path", "modified_at"], "left_semi").where(F.col("innings").isNotNull())
+    current = _latest_rows(spark, table).where(F.col("innings").isNotNull())
     return current.select("path", *DELIVERY_SCHEMA.fieldNames())
 
 
+def current_rejected(spark: SparkSession, table: str) -> DataFrame:
+    """Paths whose latest streamed version was set aside, with the reason."""
+    return _latest_rows(spark, table).where(F.col("reason").isNotNull()).select("path", "match_id", "reason")
+
+
 # ------------------------------------------------------------------ matches
 
 
@@ -160,11 +177,11 @@ def _flat_versions(batch: DataFrame) -> DataFrame:
     latest = files.current_files(batch.where(F.col("path").endswith(".json")))
     parsed = files.parse_documents(latest, keep=("modified_at",))
     parsed = parsed.withColumn("accepted", F.col("doc").isNotNull())
-    return flatten.flatten_matches(parsed, keep=("modified_at", "accepted"))
+    return flatten.flatten_matches(parsed, keep=("modified_at", "accepted", "reason"))
 
 
 def _routed(snapshot: DataFrame) -> DataFrame:
-    return flatten.with_format(snapshot.where(F.col("accepted")).drop("accepted", "modified_at"))
+    return flatten.with_format(snapshot.where(F.col("accepted")).drop("accepted", "modified_at", "reason"))
 
 
 def _refill(spark: SparkSession, prior: DataFrame, state: DataFrame, newer: DataFrame, current: DataFrame) -> DataFrame:
@@ -258,6 +275,15 @@ def start_matches(stream: DataFrame, folder: str, checkpoint: str, trigger: dict
     return writer.start()
 
 
+def current_rejected_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths whose latest version in the match stream was set aside."""
+    batch_id = _committed(spark, folder)
+    if batch_id is None:
+        raise RuntimeError(f"no committed batch under {folder}")
+    snapshot = spark.read.parquet(f"{folder}/snapshot/v={batch_id}")
+    return snapshot.where(~F.col("accepted")).select("path", "match_id", "reason")
+
+
 def current_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The clean match table of the latest committed batch."""
     batch_id = _committed(spark, folder)

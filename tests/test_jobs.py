@@ -187,6 +187,8 @@ def test_streams_follow_latest_versions_across_restarts(spark):
     got_d = upkeep.current_deliveries(spark, f"{work}/d")
     assert _bag(got_d) == _bag(expected_d)
     assert sorted(r.batter for r in got_d.collect()) == ["keep", "new"]
+    assert [r.path for r in upkeep.current_rejected(spark, f"{work}/d").collect()] == ["file:/x/a/3.json"]
+    assert [r.path for r in upkeep.current_rejected_matches(spark, f"{work}/m").collect()] == ["file:/x/a/3.json"]
     expected_m = clean.clean_matches(flatten.with_format(flatten.flatten_matches(docs)))
     assert _bag(upkeep.current_matches(spark, f"{work}/m")) == _bag(expected_m)
 
