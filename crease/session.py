@@ -46,6 +46,33 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_scratch_stack: list[list[str]] = []
+
+
+class scratch:
+    """Context in which staged folders are temporary.
+
+    Folders that :func:`stage` creates inside the block were made by this
+    run and are deleted when the block ends, so a long-running job (a
+    stream's micro-batches) does not leave one staged folder per batch.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self) -> "scratch":
+        _scratch_stack.append([])
+        return self
+
+    def __exit__(self, *exc) -> None:
+        made = _scratch_stack.pop()
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in made:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the work folder and read it back.
 
@@ -56,4 +83,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    if _scratch_stack:
+        _scratch_stack[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -39,7 +39,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from crease.functions.columns import is_blank
 from crease.operators import clean, flatten
 from crease.schemas import DELIVERY_SCHEMA, MATCH_FILES_SCHEMA
-from crease.session import stage
+from crease.session import scratch, stage
 from crease.sources import files
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -241,6 +241,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
     folders named after the batch id and a commit file is written last, so a
     replayed batch rewrites the same folders from the same inputs.
     """
+    with scratch(spark):
+        _merge_batch(spark, batch, batch_id, folder)
+
+
+def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
     prior_id = _committed(spark, folder, below=batch_id)
     incoming = _flat_versions(batch)
     if prior_id is None:
