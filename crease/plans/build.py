@@ -18,7 +18,7 @@ from crease.functions.columns import null_if_empty
 from crease.operators import clean, flatten
 from crease.plans import reports
 from crease.schemas import CLEAN_MATCH_SCHEMA, DELIVERY_SCHEMA, MATCH_SCHEMA, text_columns
-from crease.session import stage
+from crease.session import scratch, stage
 from crease.sources import csv_tables, files, jdbc
 
 log = logging.getLogger(__name__)
@@ -40,23 +40,25 @@ def build_tables(match_files: DataFrame, out: str) -> DataFrame:
 
     The current files are parsed once and staged in the work folder; the
     three outputs are then written from the staged documents, each reading
-    only the columns it needs.  Returns ``table_name, rows`` per table.
+    only the columns it needs, and the staged folders are removed at the end.
+    Returns ``table_name, rows`` per table.
     """
     spark = match_files.sparkSession
     out = out.rstrip("/")
-    parsed = stage(files.parse_documents(files.current_files(match_files)), "documents")
-    docs = files.read_documents(parsed)
-    outputs = {
-        "matches": clean.clean_matches(flatten.with_format(flatten.flatten_matches(docs))),
-        "deliveries": delivery_table(docs),
-        "rejected_files": files.quarantine_documents(parsed),
-    }
-    for name, df in outputs.items():
-        writer = df.write.mode("overwrite")
-        if name == "matches":
-            writer = writer.partitionBy("format")
-        writer.parquet(f"{out}/{name}")
-    counts = [(name, spark.read.schema(df.schema).parquet(f"{out}/{name}").count()) for name, df in outputs.items()]
+    with scratch(spark):
+        parsed = stage(files.parse_documents(files.current_files(match_files)), "documents")
+        docs = files.read_documents(parsed)
+        outputs = {
+            "matches": clean.clean_matches(flatten.with_format(flatten.flatten_matches(docs))),
+            "deliveries": delivery_table(docs),
+            "rejected_files": files.quarantine_documents(parsed),
+        }
+        for name, df in outputs.items():
+            writer = df.write.mode("overwrite")
+            if name == "matches":
+                writer = writer.partitionBy("format")
+            writer.parquet(f"{out}/{name}")
+        counts = [(name, spark.read.schema(df.schema).parquet(f"{out}/{name}").count()) for name, df in outputs.items()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

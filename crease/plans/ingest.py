@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import base_name
-from crease.session import stage
+from crease.session import scratch, stage
 from crease.sources import archives as archive_source
 from crease.sources import links
 
@@ -69,6 +69,13 @@ def run_ingest(
     time, and the repeated files are newer versions of the same paths.
     """
     spark = pages.sparkSession
+    with scratch(spark):
+        report = _ingest(pages, fetch_log, archives, files_table, log_table, run_time, allowed, extract_root)
+        rows = report.collect()
+    return spark.createDataFrame(rows, report.schema)
+
+
+def _ingest(pages, fetch_log, archives, files_table, log_table, run_time, allowed, extract_root) -> DataFrame:
     stamp = F.lit(run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     picked = archives_to_extract(pages, fetch_log, archives, allowed).select(
         "path", "content", "file_name", F.length("content").cast("bigint").alias("archive_bytes")
