@@ -13,5 +13,3 @@ Layout:
 * ``plans``     – reports and whole jobs (build, publish, ingest, run all).
 * ``streaming`` – incremental upkeep of the delivery and match tables.
 """
-
-__all__ = ["schemas"]
