@@ -8,7 +8,7 @@ transformation, so the same code runs on a laptop and on a large cluster.
 Layout:
 
 * ``sources``   – reading stored files, archives, index pages, CSV and JDBC.
-* ``functions`` – reusable column expressions (blank tests, URL resolution…).
+* ``functions`` – reusable column expressions (blank tests, file names, formats, numbers).
 * ``operators`` – flattening, gap filling, ranking and statistics.
 * ``plans``     – reports and whole jobs (build, publish, ingest, run all).
 * ``streaming`` – incremental upkeep of the delivery and match tables.
