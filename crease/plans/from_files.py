@@ -319,3 +319,7 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def venue_city_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.venue_city_conflicts(routed(spark, root))
+
+
+def event_number_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.event_number_gaps(clean_matches(spark, root))

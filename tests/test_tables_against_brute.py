@@ -226,3 +226,19 @@ def test_venue_city_conflicts(spark, case):
     expected = {v: (len(c), n[v]) for v, c in cities.items() if len(c) > 1}
     got = {r.venue: (r.cities, r.matches) for r in from_files.venue_city_conflicts(spark, case["root"]).collect()}
     assert got == expected
+
+
+def test_event_number_gaps(spark, case):
+    groups = {}
+    for m in case["clean"]:
+        key = (m["format"], m["season"], m["event_name"])
+        groups.setdefault(key, []).append(m["event_match_number"])
+    expected = {}
+    for key, nums in groups.items():
+        largest = max(nums)
+        missing = max(largest, 0) - len({n for n in nums if 1 <= n <= largest})
+        if missing > 0:
+            expected[key] = (len(nums), largest, missing)
+    got = {(r.format, r.season, r.event_name): (r.matches, r.largest, r.missing)
+           for r in from_files.event_number_gaps(spark, case["root"]).collect()}
+    assert got == expected
