@@ -39,10 +39,12 @@ _BITS = 512
 _NODE = 16
 _LEAF_WEIGHT = 1 << 17
 _SET_WEIGHT = 256
+_GATHERINGS = 2
+_NONE = np.zeros(0, np.uint64)
 
 _SETS = "doc long, n_shingles long, hi long, lo long, block int, counts binary"
 _PREFIX = "token long, hi long, lo long, n long"
-_LEAVES = "leaf long, docs binary, sizes binary, shingles binary"
+_COMPARED = "a long, b long, leaf long, docs binary, sizes binary, shingles binary"
 _EDGES = "a long, b long"
 
 
@@ -118,31 +120,6 @@ def _prefixes(size: int, percent: int, common: np.ndarray) -> Callable:
     return run
 
 
-def _pack_leaves(size: int) -> Callable:
-    """Cut rows sorted by leaf into one row per leaf with all of its sets."""
-    schema = pa.schema([("leaf", pa.int64()), ("docs", pa.binary()), ("sizes", pa.binary()), ("shingles", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf, docs, sets = None, [], []
-
-        def packed():
-            return pa.RecordBatch.from_arrays([pa.array([leaf]), pa.array([np.array(docs, np.int64).tobytes()]), pa.array([np.array([len(x) for x in sets], np.int64).tobytes()]), pa.array([np.concatenate(sets).tobytes()])], schema=schema)
-
-        for batch in batches:
-            leaves, ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for row, shingles in words.shingle_sets(batch.column(2), size):
-                if leaves[row] != leaf:
-                    if docs:
-                        yield packed()
-                    leaf, docs, sets = leaves[row], [], []
-                docs.append(ids[row])
-                sets.append(shingles)
-        if docs:
-            yield packed()
-
-    return run
-
-
 class _Tree:
     """Two levels over the sets of a leaf, ordered by size."""
 
@@ -193,11 +170,43 @@ def _links(a: _Tree, b: _Tree | None, percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _compare(percent: int) -> Callable:
+def _within_leaves(size: int, percent: int) -> Callable:
+    """Compare the sets of each leaf, given in rows sorted by leaf.
+
+    Returns links, and the packed sets of leaves that others must meet too.
+    """
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("leaf", pa.int64()), ("docs", pa.binary()), ("sizes", pa.binary()), ("shingles", pa.binary())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaf, shared, docs, sets = None, False, [], []
+
+        def compared() -> Iterator[pa.RecordBatch]:
+            packed = np.array(docs, np.int64).tobytes(), np.array([len(x) for x in sets], np.int64).tobytes(), np.concatenate(sets or [_NONE]).tobytes()
+            rows = [(*link, None, None, None, None) for link in (_links(_Tree(*packed), None, percent) if len(docs) > 1 else [])]
+            rows += [(None, None, leaf, *packed)] if shared else []
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
         for batch in batches:
-            for *left, docs, sizes, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                found = _links(_Tree(*left), docs and _Tree(docs, sizes, shingles), percent)
+            leaves, flags, ids = (batch.column(i).to_pylist() for i in range(3))
+            for row, shingles in words.shingle_sets(batch.column(3), size):
+                if leaves[row] != leaf:
+                    yield from compared()
+                    leaf, shared, docs, sets = leaves[row], flags[row], [], []
+                docs.append(ids[row])
+                sets.append(shingles)
+        yield from compared()
+
+    return run
+
+
+def _between_leaves(percent: int) -> Callable:
+    """Compare the sets of two leaves in each row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                found = _links(_Tree(*row[:3]), _Tree(*row[3:]), percent)
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
@@ -221,38 +230,35 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
     classes = stage(sets.where("n_shingles > 0").groupBy("hi", "lo").agg(F.min("doc").alias("head")), "set-classes")
 
     prefixes = texts.mapInArrow(_prefixes(words_per_shingle, percent, _commonness(described)), _PREFIX)
-    cell = Window.partitionBy("token")
-    cells = (
-        prefixes.withColumn("single", F.min("hi").over(cell) == F.max("hi").over(cell))
-        .where("not single")
-        .distinct()
-    )
+    # Of the sets with a shingle, one of similar size must come next before or after in order of size.
+    by_size = Window.partitionBy("token").orderBy("n", "hi", "lo")
+    similar = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    cells = prefixes.repartition("token").distinct().withColumn("similar", similar).where("similar")
     cells = stage(cells.join(classes, ["hi", "lo"]).select("token", F.col("head").alias("doc"), "n"), "shared-shingles")
 
-    # Bring sets that share shingles to one place: the least shingle of a set's shingles' sets.
-    least = cells.groupBy("doc").agg(F.min("token").alias("near"))
-    reach = cells.join(least, "doc").groupBy("token").agg(F.min("near").alias("near"))
-    places = cells.join(reach, "token").groupBy("doc").agg(F.min("near").alias("near"), F.first("n").alias("n"))
+    # Sets that share shingles, directly or through others, go to one leaf, or to several of bounded size.
+    places = cells.groupBy("doc").agg(F.min("token").alias("near"), F.first("n").alias("n"))
+    for _ in range(_GATHERINGS):
+        reach = cells.join(places.select("doc", "near"), "doc").groupBy("token").agg(F.min("near").alias("near"))
+        places = cells.join(reach, "token").groupBy("doc").agg(F.min("near").alias("near"), F.first("n").alias("n"))
+    places = stage(places, "set-places")
     weights = places.groupBy("near").agg(F.ceil(F.sum(F.col("n") + _SET_WEIGHT) / _LEAF_WEIGHT).alias("parts"))
     places = stage(
         places.join(weights, "near").select("doc", F.xxhash64("near", F.pmod(F.xxhash64("doc"), F.col("parts"))).alias("leaf")), "set-leaves"
     )
-    leaves = (
-        texts.join(places, "doc").select("leaf", "doc", "text").repartition("leaf").sortWithinPartitions("leaf", "doc")
-        .mapInArrow(_pack_leaves(words_per_shingle), _LEAVES)
-    )
-    leaves = stage(leaves, "leaves")
-
     touched = cells.join(places, "doc").select("token", "leaf").distinct()
     other = touched.select("token", F.col("leaf").alias("other"))
-    pairs = touched.join(other, "token").where("leaf <= other").select("leaf", "other").distinct()
-    right = leaves.select(F.col("leaf").alias("other"), F.col("docs").alias("docs2"), F.col("sizes").alias("sizes2"), F.col("shingles").alias("shingles2"))
-    compared = (
-        pairs.withColumn("other", F.when(F.col("leaf") != F.col("other"), F.col("other")))
-        .join(leaves, "leaf").join(right, "other", "left")
-        .select("docs", "sizes", "shingles", "docs2", "sizes2", "shingles2")
-    )
-    groups = connected_components(compared.mapInArrow(_compare(percent), _EDGES))
+    pairs = stage(touched.join(other, "token").where("leaf < other").select("leaf", "other").distinct(), "leaf-pairs")
+    shared = pairs.select(F.explode(F.array("leaf", "other")).alias("leaf")).distinct().withColumn("shared", F.lit(True))
+
+    members = texts.join(places.join(shared, "leaf", "left"), "doc").select("leaf", F.coalesce("shared", F.lit(False)).alias("shared"), "doc", "text")
+    within = members.repartition("leaf").sortWithinPartitions("leaf", "doc").mapInArrow(_within_leaves(words_per_shingle, percent), _COMPARED)
+    within = stage(within, "leaves")
+    left = within.where("leaf is not null").drop("a", "b")
+    right = left.toDF("other", "docs2", "sizes2", "shingles2")
+    between = pairs.join(left, "leaf").join(right, "other").select("docs", "sizes", "shingles", "docs2", "sizes2", "shingles2")
+    links = within.where("a is not null").select("a", "b").unionByName(between.mapInArrow(_between_leaves(percent), _EDGES))
+    groups = connected_components(links)
 
     linked = classes.join(groups, F.col("head") == F.col("id"), "left").select("hi", "lo", F.coalesce("component", "head").alias("component"))
     return sets.join(linked, ["hi", "lo"], "left").select(
