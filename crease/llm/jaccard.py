@@ -10,7 +10,8 @@ as much as one:
    leaves that share a rare shingle are compared.
 4. Two leaves are compared as signature trees: nodes hold OR-combined bitmaps
    and size ranges, a dual traversal drops node pairs whose largest possible
-   overlap is too small, and what is left is counted exactly.  Sets already
+   overlap is too small, and what is left is counted exactly.  Of two leaves,
+   only the bitmaps meet first, then the sets they do not rule out.  Sets already
    connected inside the comparison are not compared again, so a group of many
    near copies yields a spanning forest, not all of its pairs.
 5. Links become groups as connected components.
@@ -35,16 +36,16 @@ from crease.session import stage
 
 _BUCKETS = 1 << 21
 _BLOCK = 1 << 13
-_BITS = 512
+_BITS = 2048
 _NODE = 16
 _LEAF_WEIGHT = 1 << 17
 _SET_WEIGHT = 256
 _GATHERINGS = 2
-_NONE = np.zeros(0, np.uint64)
 
 _SETS = "doc long, n_shingles long, hi long, lo long, block int, counts binary"
 _PREFIX = "token long, hi long, lo long, n long"
-_COMPARED = "a long, b long, leaf long, docs binary, sizes binary, shingles binary"
+_COMPARED = "a long, b long, leaf long, docs binary, sizes binary, bits binary, doc long, shingles binary"
+_MEETING = "pair long, side int, doc long"
 _EDGES = "a long, b long"
 
 
@@ -123,22 +124,26 @@ def _prefixes(size: int, percent: int, common: np.ndarray) -> Callable:
 class _Tree:
     """Two levels over the sets of a leaf, ordered by size."""
 
-    def __init__(self, docs: bytes, sizes: bytes, shingles: bytes):
-        ids, n = np.frombuffer(docs, np.int64), np.frombuffer(sizes, np.int64)
-        ends = np.concatenate([[0], np.cumsum(n)])
-        flat = np.frombuffer(shingles, np.uint64)
-        order = np.argsort(n, kind="stable")
-        self.docs, self.n = ids[order], n[order]
-        self.sets = [flat[ends[k] : ends[k + 1]] for k in order]
-        bits = np.zeros((len(n), _BITS), bool)
-        bits[np.repeat(np.arange(len(n)), self.n), (np.concatenate(self.sets) >> np.uint64(40)) % np.uint64(_BITS)] = True
-        self.bits = np.packbits(bits, axis=1).view(np.uint64)
+    def __init__(self, docs: np.ndarray, n: np.ndarray, bits: np.ndarray, sets: list[np.ndarray] | None = None):
+        self.docs, self.n, self.bits, self.sets = docs, n, bits, sets
         #: Shingles that fall on a bit another one has set already.
-        self.hidden = self.n - np.bitwise_count(self.bits).sum(1, dtype=np.int64)
-        self.cuts = np.arange(0, len(n), _NODE)
-        self.node_bits = np.bitwise_or.reduceat(self.bits, self.cuts)
-        self.node_hidden = np.maximum.reduceat(self.hidden, self.cuts)
-        self.low, self.high = self.n[self.cuts], np.maximum.reduceat(self.n, self.cuts)
+        self.hidden = n - np.bitwise_count(bits).sum(1, dtype=np.int64)
+        cuts = np.arange(0, len(n), _NODE)
+        self.node_bits = np.bitwise_or.reduceat(bits, cuts)
+        self.node_hidden = np.maximum.reduceat(self.hidden, cuts)
+        self.low, self.high = n[cuts], np.maximum.reduceat(n, cuts)
+
+
+def _grow(docs: list[int], sets: list[np.ndarray]) -> _Tree:
+    """The tree of the given documents' shingle sets."""
+    n = np.array([len(x) for x in sets])
+    order = np.argsort(n, kind="stable")
+    bits = np.zeros((len(n), _BITS // 8), np.uint8)
+    for row, k in enumerate(order):
+        marks = np.zeros(_BITS, bool)
+        marks[(sets[k] >> np.uint64(40)) % np.uint64(_BITS)] = True
+        bits[row] = np.packbits(marks)
+    return _Tree(np.array(docs, np.int64)[order], n[order], bits.view(np.uint64), [sets[k] for k in order])
 
 
 def _most(bits_a, hidden_a, n_a, bits_b, hidden_b, n_b) -> np.ndarray:
@@ -147,24 +152,30 @@ def _most(bits_a, hidden_a, n_a, bits_b, hidden_b, n_b) -> np.ndarray:
     return np.minimum(common + np.minimum(hidden_a[:, None], hidden_b[None]), np.minimum(n_a[:, None], n_b[None]))
 
 
-def _links(a: _Tree, b: _Tree | None, percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between two leaves, or within one."""
+def _close(a: _Tree, b: _Tree, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Dual traversal: places of two nodes and which of their sets may link."""
     enough = lambda overlap, total: (100 + percent) * overlap >= percent * total
-    same, b = b is None, b or a
-    nodes = enough(_most(a.node_bits, a.node_hidden, a.high, b.node_bits, b.node_hidden, b.high), a.low[:, None] + b.low[None])
-    group = np.arange(len(a.n) + (0 if same else len(b.n)))
-    shift, found = 0 if same else len(a.n), []
-    for x, y in np.argwhere(nodes):
-        if same and y < x:
+    nodes = enough(_most(a.node_bits, a.node_hidden, a.high, b.node_bits, b.node_hidden, b.high), a.low[:, None] + b.low)
+    for x, y in np.argwhere(nodes) * _NODE:
+        if a is b and y < x:
             continue
-        i, j = slice(x * _NODE, (x + 1) * _NODE), slice(y * _NODE, (y + 1) * _NODE)
-        near = enough(_most(a.bits[i], a.hidden[i], a.n[i], b.bits[j], b.hidden[j], b.n[j]), a.n[i][:, None] + b.n[j][None])
-        for p, q in np.argwhere(near) + [x * _NODE, y * _NODE]:
-            if (same and q <= p) or group[p] == group[q + shift]:
+        i, j = slice(x, x + _NODE), slice(y, y + _NODE)
+        near = enough(_most(a.bits[i], a.hidden[i], a.n[i], b.bits[j], b.hidden[j], b.n[j]), a.n[i][:, None] + b.n[j])
+        if near.any():
+            yield x, y, near
+
+
+def _links(a: _Tree, b: _Tree, percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links between two leaves, or within one."""
+    shift = 0 if a is b else len(a.n)
+    group, found = np.arange(shift + len(b.n)), []
+    for x, y, near in _close(a, b, percent):
+        for p, q in np.argwhere(near) + [x, y]:
+            if (a is b and q <= p) or group[p] == group[q + shift]:
                 continue
             small, large = (a.sets[p], b.sets[q]) if a.n[p] < b.n[q] else (b.sets[q], a.sets[p])
             at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-            if enough(int((large[at] == small).sum()), int(a.n[p] + b.n[q])):
+            if (100 + percent) * int((large[at] == small).sum()) >= percent * int(a.n[p] + b.n[q]):
                 found.append((int(a.docs[p]), int(b.docs[q])))
                 group[group == group[q + shift]] = group[p]
     return found
@@ -173,19 +184,24 @@ def _links(a: _Tree, b: _Tree | None, percent: int) -> list[tuple[int, int]]:
 def _within_leaves(size: int, percent: int) -> Callable:
     """Compare the sets of each leaf, given in rows sorted by leaf.
 
-    Returns links, and the packed sets of leaves that others must meet too.
+    Returns links; for leaves that others must meet, also the tree without its
+    sets, and every set in a row of its own.
     """
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("leaf", pa.int64()), ("docs", pa.binary()), ("sizes", pa.binary()), ("shingles", pa.binary())])
+    kinds = {"a": pa.int64(), "b": pa.int64(), "leaf": pa.int64(), "docs": pa.binary(), "sizes": pa.binary(), "bits": pa.binary(), "doc": pa.int64(), "shingles": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaf, shared, docs, sets = None, False, [], []
 
         def compared() -> Iterator[pa.RecordBatch]:
-            packed = np.array(docs, np.int64).tobytes(), np.array([len(x) for x in sets], np.int64).tobytes(), np.concatenate(sets or [_NONE]).tobytes()
-            rows = [(*link, None, None, None, None) for link in (_links(_Tree(*packed), None, percent) if len(docs) > 1 else [])]
-            rows += [(None, None, leaf, *packed)] if shared else []
+            if len(docs) < 2 and not shared:
+                return
+            tree = _grow(docs, sets)
+            rows = [{"a": a, "b": b} for a, b in _links(tree, tree, percent)]
+            if shared:
+                rows.append({"leaf": leaf, "docs": tree.docs.tobytes(), "sizes": tree.n.tobytes(), "bits": tree.bits.tobytes()})
+                rows += [{"doc": doc, "shingles": x.tobytes()} for doc, x in zip(docs, sets)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
         for batch in batches:
             leaves, flags, ids = (batch.column(i).to_pylist() for i in range(3))
@@ -200,15 +216,42 @@ def _within_leaves(size: int, percent: int) -> Callable:
     return run
 
 
+def _meet(percent: int) -> Callable:
+    """Documents of two leaves whose bitmaps allow a link with the other leaf."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                a, b = (_Tree(np.frombuffer(docs, np.int64), np.frombuffer(n, np.int64), np.frombuffer(bits, np.uint64).reshape(-1, _BITS // 64)) for docs, n, bits in (row[:3], row[3:]))
+                left, right = np.zeros(len(a.n), bool), np.zeros(len(b.n), bool)
+                for x, y, near in _close(a, b, percent):
+                    left[x : x + _NODE] |= near.any(1)
+                    right[y : y + _NODE] |= near.any(0)
+                docs = np.concatenate([a.docs[left], b.docs[right]])
+                if len(docs):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(docs), pair)), pa.array(np.repeat([0, 1], [left.sum(), right.sum()]).astype(np.int32)), pa.array(docs)], ["pair", "side", "doc"])
+
+    return run
+
+
 def _between_leaves(percent: int) -> Callable:
-    """Compare the sets of two leaves in each row."""
+    """Compare the two sides of each pair, given in rows sorted by pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, sides = None, ([], [])
+
+        def compared() -> Iterator[pa.RecordBatch]:
+            found = _links(*(_grow(*zip(*side)) for side in sides), percent) if all(sides) else []
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                found = _links(_Tree(*row[:3]), _Tree(*row[3:]), percent)
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+            for now, side, doc, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                if now != pair:
+                    yield from compared()
+                    pair, sides = now, ([], [])
+                sides[side].append((doc, np.frombuffer(shingles, np.uint64)))
+        yield from compared()
 
     return run
 
@@ -236,16 +279,19 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
     cells = prefixes.repartition("token").distinct().withColumn("similar", similar).where("similar")
     cells = stage(cells.join(classes, ["hi", "lo"]).select("token", F.col("head").alias("doc"), "n"), "shared-shingles")
 
-    # Sets that share shingles, directly or through others, go to one leaf, or to several of bounded size.
-    places = cells.groupBy("doc").agg(F.min("token").alias("near"), F.first("n").alias("n"))
+    # Sets that share shingles, directly or through others, go to one leaf.  Where that would be too
+    # large, the sets with the same least shingle do, cut by a hash if they are still too many.
+    own = cells.groupBy("doc").agg(F.min("token").alias("own"), F.first("n").alias("n"))
+    places = own.select("doc", F.col("own").alias("near"))
     for _ in range(_GATHERINGS):
-        reach = cells.join(places.select("doc", "near"), "doc").groupBy("token").agg(F.min("near").alias("near"))
-        places = cells.join(reach, "token").groupBy("doc").agg(F.min("near").alias("near"), F.first("n").alias("n"))
-    places = stage(places, "set-places")
-    weights = places.groupBy("near").agg(F.ceil(F.sum(F.col("n") + _SET_WEIGHT) / _LEAF_WEIGHT).alias("parts"))
-    places = stage(
-        places.join(weights, "near").select("doc", F.xxhash64("near", F.pmod(F.xxhash64("doc"), F.col("parts"))).alias("leaf")), "set-leaves"
-    )
+        reach = cells.join(places, "doc").groupBy("token").agg(F.min("near").alias("near"))
+        places = cells.join(reach, "token").groupBy("doc").agg(F.min("near").alias("near"))
+    places = stage(places.join(own, "doc"), "set-places")
+    weight = F.sum(F.col("n") + _SET_WEIGHT) / _LEAF_WEIGHT
+    large = places.groupBy("near").agg(weight.alias("all")).where(F.col("all") > 1)
+    cut = places.join(large, "near", "left_semi").groupBy("near", "own").agg(F.ceil(weight).alias("parts"))
+    leaf = F.xxhash64("near", F.when(F.col("parts").isNotNull(), F.xxhash64("own", F.pmod(F.xxhash64("doc"), F.col("parts")))))
+    places = stage(places.join(cut, ["near", "own"], "left").select("doc", leaf.alias("leaf")), "set-leaves")
     touched = cells.join(places, "doc").select("token", "leaf").distinct()
     other = touched.select("token", F.col("leaf").alias("other"))
     pairs = stage(touched.join(other, "token").where("leaf < other").select("leaf", "other").distinct(), "leaf-pairs")
@@ -254,10 +300,12 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
     members = texts.join(places.join(shared, "leaf", "left"), "doc").select("leaf", F.coalesce("shared", F.lit(False)).alias("shared"), "doc", "text")
     within = members.repartition("leaf").sortWithinPartitions("leaf", "doc").mapInArrow(_within_leaves(words_per_shingle, percent), _COMPARED)
     within = stage(within, "leaves")
-    left = within.where("leaf is not null").drop("a", "b")
-    right = left.toDF("other", "docs2", "sizes2", "shingles2")
-    between = pairs.join(left, "leaf").join(right, "other").select("docs", "sizes", "shingles", "docs2", "sizes2", "shingles2")
-    links = within.where("a is not null").select("a", "b").unionByName(between.mapInArrow(_between_leaves(percent), _EDGES))
+    left = within.where("leaf is not null").select("leaf", "docs", "sizes", "bits")
+    right = left.toDF("other", "docs2", "sizes2", "bits2")
+    trees = pairs.join(left, "leaf").join(right, "other").select(F.xxhash64("leaf", "other").alias("pair"), "docs", "sizes", "bits", "docs2", "sizes2", "bits2")
+    meeting = trees.mapInArrow(_meet(percent), _MEETING).join(within.where("doc is not null").select("doc", "shingles"), "doc")
+    between = meeting.select("pair", "side", "doc", "shingles").repartition("pair").sortWithinPartitions("pair").mapInArrow(_between_leaves(percent), _EDGES)
+    links = within.where("a is not null").select("a", "b").unionByName(between)
     groups = connected_components(links)
 
     linked = classes.join(groups, F.col("head") == F.col("id"), "left").select("hi", "lo", F.coalesce("component", "head").alias("component"))

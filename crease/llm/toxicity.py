@@ -41,15 +41,15 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, share: float, smoothing: f
     ``evidence`` standard errors of zero count as zero.  Logistic loss with an
     L2 penalty is minimised by accelerated gradient steps.
     """
-    rates = [ngrams.text_rates(t, _SIZES, _BITS) for t in texts]
     held = np.zeros((2, 1 << _BITS))
-    for (found, _), label in zip(rates, toxic):
-        held[label, found] += 1
+    for text, label in zip(texts, toxic):
+        held[label, ngrams.text_rates(text, _SIZES, _BITS)[0]] += 1
     held += smoothing
     ratio = np.diff(np.log(held / (np.bincount(toxic, minlength=2)[:, None] + 2 * smoothing)), axis=0)[0]
     ratio[np.abs(ratio) < evidence * np.sqrt((1 / held).sum(0))] = 0
+    # Counting again costs less than keeping every n-gram of every text.
+    rates = (ngrams.text_rates(text, _SIZES, _BITS) for text in texts)
     parts = [(found[used], portion[used]) for found, portion in rates for used in [ratio[found] != 0]]
-    del rates, held
     rows = np.repeat(np.arange(len(texts)), [len(p[0]) for p in parts])
     seen, cols = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
     values = np.concatenate([p[1] for p in parts]) * ratio[seen][cols] * _SCALE
