@@ -79,4 +79,7 @@ def decimal_number(text: str | Column) -> Column:
     white space ignored.  Anything else (``''``, ``final``, ``NaN``) is NULL."""
     t = strip_ws(text)
     pattern = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    return F.when(t.rlike(pattern), t.try_cast("double").try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    plain = F.when(whole.rlike("[0-9]"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    value = F.when(t.rlike("[eE]"), t.try_cast("double").try_cast("bigint")).otherwise(plain)
+    return F.when(t.rlike(pattern), value).otherwise(F.lit(None).cast("bigint"))

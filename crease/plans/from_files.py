@@ -8,7 +8,7 @@ The current match files are parsed once per session and folder and staged
 as Parquet in the work folder (see :mod:`crease.session`); the cleaned match
 table and the flat ball rows are staged the same way.  Later queries read the staged files, pruned to
 the columns they use, instead of re-reading and re-parsing the raw documents.
-Call :func:`forget` after the tables under a folder have changed.
+A staged table is used only while the stored files it came from are unchanged.
 """
 
 from __future__ import annotations
@@ -21,18 +21,29 @@ from crease.session import fresh_dir, stage
 from crease.sources import archives as archive_source
 from crease.sources import csv_tables, files, links
 
-_staged: dict[tuple[str, str, str], DataFrame] = {}
+_staged: dict[tuple[str, str, str], tuple[int, DataFrame]] = {}
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _version(spark: SparkSession, root: str) -> int:
+    """A hash of the stored match files' names, sizes and times."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/match_files.parquet")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    seen = []
+    while found.hasNext():
+        file = found.next()
+        seen.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(tuple(sorted(seen)))
+
+
 def _memo(spark: SparkSession, root: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), name)
-    if key not in _staged:
-        _staged[key] = stage(build(), name)
-    return _staged[key]
+    key, version = (spark.sparkContext.applicationId, root.rstrip("/"), name), _version(spark, root)
+    if key not in _staged or _staged[key][0] != version:
+        _staged[key] = version, stage(build(), name)
+    return _staged[key][1]
 
 
 def forget(spark: SparkSession, root: str) -> None:
@@ -265,9 +276,15 @@ def unzip_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_archives(
-        table(spark, root, "index_pages"), table(spark, root, "fetch_log"), table(spark, root, "archives")
-    )
+    """Run the acquisition job and return the files it added.
+
+    The job appends files and manifest rows to tables of their own in a new
+    folder of the work folder, beside the stored ones, which stay as they are.
+    """
+    out = fresh_dir(spark, "ingest")
+    pages, log, stored = (table(spark, root, name) for name in ("index_pages", "fetch_log", "archives"))
+    ingest.run_ingest(pages, log, stored, f"{out}/match_files", f"{out}/fetch_log")
+    return spark.read.schema("path string, length bigint, content binary").parquet(f"{out}/match_files")
 
 
 # ------------------------------------------------------------ whole jobs
@@ -280,18 +297,18 @@ def build_tables(spark: SparkSession, root: str) -> DataFrame:
     return build.build_tables(table(spark, root, "match_files"), fresh_dir(spark, "build"))
 
 
-_built_dirs: dict[tuple[str, str], str] = {}
+_built_dirs: dict[tuple[str, str], tuple[int, str]] = {}
 
 
 def built(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The ``matches`` and ``deliveries`` tables of one build of ``root``,
-    built once per session."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _built_dirs:
+    built once per session for the same stored files."""
+    key, version = (spark.sparkContext.applicationId, root.rstrip("/")), _version(spark, root)
+    if key not in _built_dirs or _built_dirs[key][0] != version:
         out = fresh_dir(spark, "build")
         build.build_tables(table(spark, root, "match_files"), out).collect()
-        _built_dirs[key] = out
-    return build.read_built(spark, _built_dirs[key])
+        _built_dirs[key] = version, out
+    return build.read_built(spark, _built_dirs[key][1])
 
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ MATCH_TABLES = {f"{fmt}_matches": fmt for fmt in FORMATS}
 DELIVERY_TABLE = "deliveries"
 
 _WRITE = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "lineSep": "\n"}
+_WRITE |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST", "lineSep": "\n"}
 
 

@@ -68,15 +68,15 @@ def _rejection_reason(content: Column, text: Column, parsed: Column) -> Column:
     builds no rows, so it costs far less than the parse itself.
     """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    # Wrapping the text in brackets turns "one JSON value" into "an array of
-    # length one", which catches text that continues after the object.
-    values = F.expr("json_array_length(concat('[', _doc_text, ']'))")
+    # As the first member of an object that has one more, a single JSON value
+    # leaves exactly two keys; text that continues after it adds or hides some.
+    keys = F.expr("json_object_keys(concat('{\"document\":', _doc_text, ',\"end\":1}'))")
     return (
         F.when(~F.expr("is_valid_utf8(_doc_text)"), F.lit("content is not valid UTF-8"))
         .when(content.substr(1, 3) == F.lit(_BOM), F.lit("content starts with a byte-order mark"))
         .when(trimmed == "", F.lit("file is empty"))
-        .when(values.isNull(), F.lit("text is not well-formed JSON (truncated or malformed)"))
-        .when(values > 1, F.lit("text holds more than one JSON value"))
+        .when(keys.isNull(), F.lit("text is not well-formed JSON (truncated or malformed)"))
+        .when(keys != F.array(F.lit("document"), F.lit("end")), F.lit("text holds more than one JSON value"))
         .when(~trimmed.startswith("{"), F.lit("top-level JSON value is not an object"))
         .when(
             parsed.isNull() | parsed[CORRUPT_COLUMN].isNotNull(),

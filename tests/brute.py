@@ -254,7 +254,8 @@ def number(text):
     t = text.strip()
     if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
         return None
-    return int(float(t))
+    value = int(float(t)) if "e" in t.lower() else int(t.split(".")[0].strip("+-") or 0) * (-1 if t[0] == "-" else 1)
+    return value if -(2**63) <= value < 2**63 else None
 
 
 def clean(accepted: dict) -> list[dict]:

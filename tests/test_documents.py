@@ -129,3 +129,12 @@ def test_match_id_and_latest_version(spark):
     assert ids == [("odis_json", "7.v2"), ("odis_json", "8"), ("tests_json", "8")]
     routed = flatten.route_formats(flatten.flatten_matches(files.read_documents(files.parse_documents(cur))))
     assert {(r.path.split("/")[-2], r.format) for r in routed.collect()} == {("odis_json", "t20")}
+
+
+def test_text_after_the_object_is_rejected(spark):
+    bad = ["{}]", '{"info":{}}] trailing', "{} {}", '{},"a":1', "{}}", '{},"end":1', '[{}]']
+    good = ["{}", ' {"info": {"season": 2019}} \n']
+    rows = [(f"x/{k}.json", None, len(t), t.encode()) for k, t in enumerate(bad + good)]
+    current = spark.createDataFrame(rows, "path string, modified_at timestamp, length long, content binary")
+    rejected = {r.match_id for r in files.quarantine_documents(files.parse_documents(current)).collect()}
+    assert rejected == {str(k) for k in range(len(bad))}

@@ -58,8 +58,8 @@ def test_csv_round_trip_restores_tables(spark, data_dir):
 
 def test_csv_keeps_awkward_text(spark):
     # Invented rows with commas, quotes, line breaks and text that looks numeric.
-    rows = [("test", "1", "test", "2019/20", 'V, "quoted"', "line\nbreak", ["a,b", 'c"d'], ["X"], "NA", None,
-             None, None, None, None, "E", 1, 6, None, None, None, {"umpires": ["U, 1"]}, None, None)]
+    rows = [("test", "1", "test", "2019/20", 'V, "quoted"', "line\nbreak", ["a,b", 'c"d'], ["X"], " NA  ", None,
+             None, None, None, None, "  ", 1, 6, None, None, None, {"umpires": ["U, 1"]}, None, None)]
     from crease.schemas import CLEAN_MATCH_SCHEMA, DELIVERY_SCHEMA
 
     m = spark.createDataFrame(rows, CLEAN_MATCH_SCHEMA)
