@@ -6,8 +6,8 @@ as much as one:
 1. Count how common shingles are in a table of fixed size.
 2. Every set emits its rarest shingles, as many as guarantee that two similar
    sets share one (prefix filter).  Shingles with a single set vanish.
-3. Sets that share shingles are gathered into leaves of bounded size, and only
-   leaves that share a rare shingle are compared.
+3. Sets that share shingles are gathered into leaves of bounded size.  Two leaves
+   meet only with the sets that share a rare shingle and a size across them.
 4. Two leaves are compared as signature trees: nodes hold OR-combined bitmaps
    and size ranges, a dual traversal drops node pairs whose largest possible
    overlap is too small, and what is left is counted exactly.  Of two leaves,
@@ -41,10 +41,11 @@ _NODE = 16
 _LEAF_WEIGHT = 1 << 17
 _SET_WEIGHT = 256
 _GATHERINGS = 2
+_FILTER = 1 << 20
 
 _SETS = "doc long, n_shingles long, hi long, lo long, block int, counts binary"
 _PREFIX = "token long, hi long, lo long, n long"
-_COMPARED = "a long, b long, leaf long, docs binary, sizes binary, bits binary, doc long, shingles binary"
+_COMPARED = "a long, b long, doc long, n long, bits binary, shingles binary"
 _MEETING = "pair long, side int, doc long"
 _EDGES = "a long, b long"
 
@@ -184,22 +185,21 @@ def _links(a: _Tree, b: _Tree, percent: int) -> list[tuple[int, int]]:
 def _within_leaves(size: int, percent: int) -> Callable:
     """Compare the sets of each leaf, given in rows sorted by leaf.
 
-    Returns links; for leaves that others must meet, also the tree without its
-    sets, and every set in a row of its own.
+    Returns links, and in a row of its own every set that other leaves must meet.
     """
-    kinds = {"a": pa.int64(), "b": pa.int64(), "leaf": pa.int64(), "docs": pa.binary(), "sizes": pa.binary(), "bits": pa.binary(), "doc": pa.int64(), "shingles": pa.binary()}
+    kinds = {"a": pa.int64(), "b": pa.int64(), "doc": pa.int64(), "n": pa.int64(), "bits": pa.binary(), "shingles": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf, shared, docs, sets = None, False, [], []
+        leaf, shared, docs, sets = None, set(), [], []
 
         def compared() -> Iterator[pa.RecordBatch]:
             if len(docs) < 2 and not shared:
                 return
             tree = _grow(docs, sets)
             rows = [{"a": a, "b": b} for a, b in _links(tree, tree, percent)]
-            if shared:
-                rows.append({"leaf": leaf, "docs": tree.docs.tobytes(), "sizes": tree.n.tobytes(), "bits": tree.bits.tobytes()})
-                rows += [{"doc": doc, "shingles": x.tobytes()} for doc, x in zip(docs, sets)]
+            for doc, n, bits, shingles in zip(tree.docs.tolist(), tree.n.tolist(), tree.bits, tree.sets):
+                if doc in shared:
+                    rows.append({"doc": doc, "n": n, "bits": bits.tobytes(), "shingles": shingles.tobytes()})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
@@ -208,28 +208,49 @@ def _within_leaves(size: int, percent: int) -> Callable:
             for row, shingles in words.shingle_sets(batch.column(3), size):
                 if leaves[row] != leaf:
                     yield from compared()
-                    leaf, shared, docs, sets = leaves[row], flags[row], [], []
+                    leaf, shared, docs, sets = leaves[row], set(), [], []
                 docs.append(ids[row])
                 sets.append(shingles)
+                if flags[row]:
+                    shared.add(ids[row])
         yield from compared()
 
     return run
 
 
+def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[list, list]]]:
+    """Rows ``pair, side, ...``, sorted by pair, as the two sides of each pair."""
+    pair, sides = None, ([], [])
+    for batch in batches:
+        for now, side, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            if now != pair:
+                if all(sides):
+                    yield pair, sides
+                pair, sides = now, ([], [])
+            sides[side].append(row)
+    if all(sides):
+        yield pair, sides
+
+
+def _bitmap_tree(rows: list) -> _Tree:
+    """The tree of rows ``doc, n, bits``, without their sets."""
+    docs, n, bits = zip(*sorted(rows, key=lambda row: row[1]))
+    return _Tree(np.array(docs, np.int64), np.array(n, np.int64), np.frombuffer(b"".join(bits), np.uint64).reshape(len(n), -1))
+
+
 def _meet(percent: int) -> Callable:
     """Documents of two leaves whose bitmaps allow a link with the other leaf."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                a, b = (_Tree(np.frombuffer(docs, np.int64), np.frombuffer(n, np.int64), np.frombuffer(bits, np.uint64).reshape(-1, _BITS // 64)) for docs, n, bits in (row[:3], row[3:]))
-                left, right = np.zeros(len(a.n), bool), np.zeros(len(b.n), bool)
-                for x, y, near in _close(a, b, percent):
-                    left[x : x + _NODE] |= near.any(1)
-                    right[y : y + _NODE] |= near.any(0)
-                docs = np.concatenate([a.docs[left], b.docs[right]])
-                if len(docs):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(docs), pair)), pa.array(np.repeat([0, 1], [left.sum(), right.sum()]).astype(np.int32)), pa.array(docs)], ["pair", "side", "doc"])
+        for pair, sides in _sides(batches):
+            a, b = map(_bitmap_tree, sides)
+            left, right = np.zeros(len(a.n), bool), np.zeros(len(b.n), bool)
+            for x, y, near in _close(a, b, percent):
+                left[x : x + _NODE] |= near.any(1)
+                right[y : y + _NODE] |= near.any(0)
+            docs = np.concatenate([a.docs[left], b.docs[right]])
+            if len(docs):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(docs), pair)), pa.array(np.repeat([0, 1], [left.sum(), right.sum()]).astype(np.int32)), pa.array(docs)], ["pair", "side", "doc"])
 
     return run
 
@@ -238,21 +259,11 @@ def _between_leaves(percent: int) -> Callable:
     """Compare the two sides of each pair, given in rows sorted by pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, sides = None, ([], [])
-
-        def compared() -> Iterator[pa.RecordBatch]:
-            found = _links(*(_grow(*zip(*side)) for side in sides), percent) if all(sides) else []
-            if found:
+        for _, sides in _sides(batches):
+            trees = (_grow([doc for doc, _ in side], [np.frombuffer(x, np.uint64) for _, x in side]) for side in sides)
+            if found := _links(*trees, percent):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
-        for batch in batches:
-            for now, side, doc, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                if now != pair:
-                    yield from compared()
-                    pair, sides = now, ([], [])
-                sides[side].append((doc, np.frombuffer(shingles, np.uint64)))
-        yield from compared()
-
     return run
 
 
@@ -292,19 +303,27 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
     cut = places.join(large, "near", "left_semi").groupBy("near", "own").agg(F.ceil(weight).alias("parts"))
     leaf = F.xxhash64("near", F.when(F.col("parts").isNotNull(), F.xxhash64("own", F.pmod(F.xxhash64("doc"), F.col("parts")))))
     places = stage(places.join(cut, ["near", "own"], "left").select("doc", leaf.alias("leaf")), "set-leaves")
-    touched = cells.join(places, "doc").select("token", "leaf").distinct()
-    other = touched.select("token", F.col("leaf").alias("other"))
-    pairs = stage(touched.join(other, "token").where("leaf < other").select("leaf", "other").distinct(), "leaf-pairs")
-    shared = pairs.select(F.explode(F.array("leaf", "other")).alias("leaf")).distinct().withColumn("shared", F.lit(True))
 
-    members = texts.join(places.join(shared, "leaf", "left"), "doc").select("leaf", F.coalesce("shared", F.lit(False)).alias("shared"), "doc", "text")
+    # A document meets another leaf if that holds one of its rare shingles in a set of similar size.
+    held = stage(cells.join(places, "doc").select("token", "leaf", "doc", "n"), "leaf-shingles")
+    others = held.groupBy("token", F.col("leaf").alias("other")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    similar = (100 * F.col("high") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("low"))
+    meetings = held.join(others, "token").where((F.col("leaf") != F.col("other")) & similar).select("doc", "leaf", "other").distinct()
+    pair = F.xxhash64(F.least("leaf", "other"), F.greatest("leaf", "other")).alias("pair")
+    meetings = stage(meetings.select(pair, (F.col("leaf") > F.col("other")).cast("int").alias("side"), "doc"), "leaf-meetings")
+    shared = meetings.select("doc").distinct().withColumn("shared", F.lit(True))
+
+    # The hashed ids, at most _FILTER of them, keep most other texts out of the shuffle.
+    hashed = F.pmod(F.xxhash64("doc"), F.lit(_FILTER)).alias("hashed")
+    candidates = texts.withColumn("hashed", hashed).join(F.broadcast(places.select(hashed).distinct()), "hashed", "left_semi")
+    members = candidates.join(places.join(shared, "doc", "left"), "doc").select("leaf", F.coalesce("shared", F.lit(False)).alias("shared"), "doc", "text")
     within = members.repartition("leaf").sortWithinPartitions("leaf", "doc").mapInArrow(_within_leaves(words_per_shingle, percent), _COMPARED)
     within = stage(within, "leaves")
-    left = within.where("leaf is not null").select("leaf", "docs", "sizes", "bits")
-    right = left.toDF("other", "docs2", "sizes2", "bits2")
-    trees = pairs.join(left, "leaf").join(right, "other").select(F.xxhash64("leaf", "other").alias("pair"), "docs", "sizes", "bits", "docs2", "sizes2", "bits2")
-    meeting = trees.mapInArrow(_meet(percent), _MEETING).join(within.where("doc is not null").select("doc", "shingles"), "doc")
-    between = meeting.select("pair", "side", "doc", "shingles").repartition("pair").sortWithinPartitions("pair").mapInArrow(_between_leaves(percent), _EDGES)
+    sets_met = within.where("doc is not null")
+    trees = meetings.join(sets_met.select("doc", "n", "bits"), "doc").select("pair", "side", "doc", "n", "bits")
+    near = trees.repartition("pair").sortWithinPartitions("pair").mapInArrow(_meet(percent), _MEETING)
+    between = near.join(sets_met.select("doc", "shingles"), "doc").select("pair", "side", "doc", "shingles")
+    between = between.repartition("pair").sortWithinPartitions("pair").mapInArrow(_between_leaves(percent), _EDGES)
     links = within.where("a is not null").select("a", "b").unionByName(between)
     groups = connected_components(links)
 
