@@ -8,12 +8,12 @@ as much as one:
    sets share one (prefix filter).  Shingles with a single set vanish.
 3. Sets that share shingles are gathered into leaves of bounded size.  Two leaves
    meet only with the sets that share a rare shingle and a size across them.
-4. Two leaves are compared as signature trees: nodes hold OR-combined bitmaps
-   and size ranges, a dual traversal drops node pairs whose largest possible
-   overlap is too small, and what is left is counted exactly.  Of two leaves,
-   only the bitmaps meet first, then the sets they do not rule out.  Sets already
-   connected inside the comparison are not compared again, so a group of many
-   near copies yields a spanning forest, not all of its pairs.
+4. Leaves are compared as signature trees: nodes hold OR-combined bitmaps and
+   size ranges, and a dual traversal drops node pairs whose largest possible
+   overlap is too small.  Only bitmaps travel for this; the texts they do not
+   rule out follow and are counted exactly.  Sets already connected inside the
+   comparison are not compared again, so a group of many near copies yields a
+   spanning forest, not all of its pairs.
 5. Links become groups as connected components.
 
 Similarity is compared in whole numbers: ``100 * |A & B| >= percent * |A | B|``.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,36 +39,42 @@ _BUCKETS = 1 << 21
 _BLOCK = 1 << 13
 _BITS = 2048
 _NODE = 16
-_LEAF_WEIGHT = 1 << 17
+_LEAF_WEIGHT = 1 << 21
 _SET_WEIGHT = 256
 _GATHERINGS = 2
 _FILTER = 1 << 20
 
-_SETS = "doc long, n_shingles long, hi long, lo long, block int, counts binary"
+_SETS = "doc long, n_shingles long, hi long, lo long, bits binary, block int, counts binary"
 _PREFIX = "token long, hi long, lo long, n long"
-_COMPARED = "a long, b long, doc long, n long, bits binary, shingles binary"
 _MEETING = "pair long, side int, doc long"
 _EDGES = "a long, b long"
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    marks = np.zeros(_BITS, bool)
+    marks[(shingles >> np.uint64(40)) % np.uint64(_BITS)] = True
+    return np.packbits(marks).tobytes()
+
+
 def _describe(size: int) -> Callable:
-    """One row per text (set size and 128-bit identity), then bucket counts."""
+    """One row per text (set size, 128-bit identity, bitmap), then bucket counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_BUCKETS, np.int64)
-        schema = pa.schema([("doc", pa.int64()), ("n_shingles", pa.int64()), ("hi", pa.int64()), ("lo", pa.int64()), ("block", pa.int32()), ("counts", pa.binary())])
+        schema = pa.schema([("doc", pa.int64()), ("n_shingles", pa.int64()), ("hi", pa.int64()), ("lo", pa.int64()), ("bits", pa.binary()), ("block", pa.int32()), ("counts", pa.binary())])
         for batch in batches:
-            sizes, ids = np.zeros(len(batch), np.int64), np.zeros((len(batch), 2), np.uint64)
+            sizes, ids, bits = np.zeros(len(batch), np.int64), np.zeros((len(batch), 2), np.uint64), []
             for row, shingles in words.shingle_sets(batch.column(1), size):
                 sizes[row] = len(shingles)
                 ids[row] = divmod(xxhash.xxh3_128_intdigest(shingles.tobytes()), 1 << 64)
+                bits.append(_bitmap(shingles))
                 np.add.at(counts, (shingles % np.uint64(_BUCKETS)).astype(np.int64), 1)
             none = pa.nulls(len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ids[:, 0].view(np.int64)), pa.array(ids[:, 1].view(np.int64)), none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(ids[:, 0].view(np.int64)), pa.array(ids[:, 1].view(np.int64)), pa.array(bits, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
         if counts.any():
             blocks = [zlib.compress(x.tobytes(), 1) for x in counts.reshape(-1, _BLOCK)]
             none = pa.nulls(len(blocks)).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], schema=schema)
+            yield pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(len(blocks), pa.binary()), pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())], schema=schema)
 
     return run
 
@@ -123,28 +130,18 @@ def _prefixes(size: int, percent: int, common: np.ndarray) -> Callable:
 
 
 class _Tree:
-    """Two levels over the sets of a leaf, ordered by size."""
+    """Two levels over sets ordered by size; rows are ``doc, n, bits, set``."""
 
-    def __init__(self, docs: np.ndarray, n: np.ndarray, bits: np.ndarray, sets: list[np.ndarray] | None = None):
-        self.docs, self.n, self.bits, self.sets = docs, n, bits, sets
+    def __init__(self, rows: list[tuple]):
+        docs, n, bits, self.sets = zip(*sorted(rows, key=lambda row: row[1]))
+        self.docs, self.n = np.array(docs, np.int64), np.array(n, np.int64)
+        self.bits = np.frombuffer(b"".join(bits), np.uint64).reshape(len(n), -1)
         #: Shingles that fall on a bit another one has set already.
-        self.hidden = n - np.bitwise_count(bits).sum(1, dtype=np.int64)
+        self.hidden = self.n - np.bitwise_count(self.bits).sum(1, dtype=np.int64)
         cuts = np.arange(0, len(n), _NODE)
-        self.node_bits = np.bitwise_or.reduceat(bits, cuts)
+        self.node_bits = np.bitwise_or.reduceat(self.bits, cuts)
         self.node_hidden = np.maximum.reduceat(self.hidden, cuts)
-        self.low, self.high = n[cuts], np.maximum.reduceat(n, cuts)
-
-
-def _grow(docs: list[int], sets: list[np.ndarray]) -> _Tree:
-    """The tree of the given documents' shingle sets."""
-    n = np.array([len(x) for x in sets])
-    order = np.argsort(n, kind="stable")
-    bits = np.zeros((len(n), _BITS // 8), np.uint8)
-    for row, k in enumerate(order):
-        marks = np.zeros(_BITS, bool)
-        marks[(sets[k] >> np.uint64(40)) % np.uint64(_BITS)] = True
-        bits[row] = np.packbits(marks)
-    return _Tree(np.array(docs, np.int64)[order], n[order], bits.view(np.uint64), [sets[k] for k in order])
+        self.low, self.high = self.n[cuts], np.maximum.reduceat(self.n, cuts)
 
 
 def _most(bits_a, hidden_a, n_a, bits_b, hidden_b, n_b) -> np.ndarray:
@@ -162,6 +159,8 @@ def _close(a: _Tree, b: _Tree, percent: int) -> Iterator[tuple[int, int, np.ndar
             continue
         i, j = slice(x, x + _NODE), slice(y, y + _NODE)
         near = enough(_most(a.bits[i], a.hidden[i], a.n[i], b.bits[j], b.hidden[j], b.n[j]), a.n[i][:, None] + b.n[j])
+        if a is b and x == y:
+            near = np.triu(near, 1)
         if near.any():
             yield x, y, near
 
@@ -171,8 +170,9 @@ def _links(a: _Tree, b: _Tree, percent: int) -> list[tuple[int, int]]:
     shift = 0 if a is b else len(a.n)
     group, found = np.arange(shift + len(b.n)), []
     for x, y, near in _close(a, b, percent):
-        for p, q in np.argwhere(near) + [x, y]:
-            if (a is b and q <= p) or group[p] == group[q + shift]:
+        apart = group[x : x + _NODE][: near.shape[0], None] != group[y + shift : y + shift + _NODE][: near.shape[1]]
+        for p, q in np.argwhere(near & apart) + [x, y]:
+            if group[p] == group[q + shift]:
                 continue
             small, large = (a.sets[p], b.sets[q]) if a.n[p] < b.n[q] else (b.sets[q], a.sets[p])
             at = np.minimum(np.searchsorted(large, small), len(large) - 1)
@@ -182,91 +182,63 @@ def _links(a: _Tree, b: _Tree, percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _within_leaves(size: int, percent: int) -> Callable:
-    """Compare the sets of each leaf, given in rows sorted by leaf.
+def _trees(rows: Iterator[tuple]) -> Iterator[tuple[int, _Tree, _Tree]]:
+    """Rows ``pair, side, doc, n, bits, set``, sorted by pair, as two trees.
 
-    Returns links, and in a row of its own every set that other leaves must meet.
+    Where all rows are on one side, that tree meets itself.
     """
-    kinds = {"a": pa.int64(), "b": pa.int64(), "doc": pa.int64(), "n": pa.int64(), "bits": pa.binary(), "shingles": pa.binary()}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf, shared, docs, sets = None, set(), [], []
-
-        def compared() -> Iterator[pa.RecordBatch]:
-            if len(docs) < 2 and not shared:
-                return
-            tree = _grow(docs, sets)
-            rows = [{"a": a, "b": b} for a, b in _links(tree, tree, percent)]
-            for doc, n, bits, shingles in zip(tree.docs.tolist(), tree.n.tolist(), tree.bits, tree.sets):
-                if doc in shared:
-                    rows.append({"doc": doc, "n": n, "bits": bits.tobytes(), "shingles": shingles.tobytes()})
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
-
-        for batch in batches:
-            leaves, flags, ids = (batch.column(i).to_pylist() for i in range(3))
-            for row, shingles in words.shingle_sets(batch.column(3), size):
-                if leaves[row] != leaf:
-                    yield from compared()
-                    leaf, shared, docs, sets = leaves[row], set(), [], []
-                docs.append(ids[row])
-                sets.append(shingles)
-                if flags[row]:
-                    shared.add(ids[row])
-        yield from compared()
-
-    return run
-
-
-def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[list, list]]]:
-    """Rows ``pair, side, ...``, sorted by pair, as the two sides of each pair."""
-    pair, sides = None, ([], [])
-    for batch in batches:
-        for now, side, *row in zip(*(c.to_pylist() for c in batch.columns)):
-            if now != pair:
-                if all(sides):
-                    yield pair, sides
-                pair, sides = now, ([], [])
+    for pair, members in groupby(rows, key=lambda row: row[0]):
+        sides = ([], [])
+        for _, side, *row in members:
             sides[side].append(row)
-    if all(sides):
-        yield pair, sides
-
-
-def _bitmap_tree(rows: list) -> _Tree:
-    """The tree of rows ``doc, n, bits``, without their sets."""
-    docs, n, bits = zip(*sorted(rows, key=lambda row: row[1]))
-    return _Tree(np.array(docs, np.int64), np.array(n, np.int64), np.frombuffer(b"".join(bits), np.uint64).reshape(len(n), -1))
+        trees = [_Tree(side) for side in sides if side]
+        yield pair, trees[0], trees[-1]
 
 
 def _meet(percent: int) -> Callable:
-    """Documents of two leaves whose bitmaps allow a link with the other leaf."""
+    """Documents whose bitmaps allow a link with another one of their pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair, sides in _sides(batches):
-            a, b = map(_bitmap_tree, sides)
-            left, right = np.zeros(len(a.n), bool), np.zeros(len(b.n), bool)
+        rows = ((*row, None) for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for pair, a, b in _trees(rows):
+            left = np.zeros(len(a.n), bool)
+            right = left if a is b else np.zeros(len(b.n), bool)
             for x, y, near in _close(a, b, percent):
                 left[x : x + _NODE] |= near.any(1)
                 right[y : y + _NODE] |= near.any(0)
-            docs = np.concatenate([a.docs[left], b.docs[right]])
-            if len(docs):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(docs), pair)), pa.array(np.repeat([0, 1], [left.sum(), right.sum()]).astype(np.int32)), pa.array(docs)], ["pair", "side", "doc"])
+            docs = [a.docs[left]] if a is b else [a.docs[left], b.docs[right]]
+            side = np.repeat(np.arange(len(docs), dtype=np.int32), [len(x) for x in docs])
+            if len(side):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(side), pair)), pa.array(side), pa.array(np.concatenate(docs))], ["pair", "side", "doc"])
 
     return run
 
 
-def _between_leaves(percent: int) -> Callable:
-    """Compare the two sides of each pair, given in rows sorted by pair."""
+def _compare(size: int, percent: int) -> Callable:
+    """Links between the texts of each pair, given in rows sorted by pair."""
+
+    def read(batch: pa.RecordBatch) -> Iterator[tuple]:
+        pairs, sides, docs = (batch.column(i).to_pylist() for i in range(3))
+        for k, shingles in words.shingle_sets(batch.column(3), size):
+            yield pairs[k], sides[k], docs[k], len(shingles), _bitmap(shingles), shingles
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sides in _sides(batches):
-            trees = (_grow([doc for doc, _ in side], [np.frombuffer(x, np.uint64) for _, x in side]) for side in sides)
-            if found := _links(*trees, percent):
+        for _, a, b in _trees(row for batch in batches for row in read(batch)):
+            if found := _links(a, b, percent):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
     return run
 
 
+def _only(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of the given documents and a few others, without a shuffle.
+
+    What is broadcast are hashed ids, at most ``_FILTER`` of them.
+    """
+    hashed = F.pmod(F.xxhash64("doc"), F.lit(_FILTER)).alias("hashed")
+    return rows.withColumn("hashed", hashed).join(F.broadcast(docs.select(hashed).distinct()), "hashed", "left_semi").drop("hashed")
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group the documents whose shingle sets are at least ``percent`` similar.
 
@@ -310,21 +282,14 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
     similar = (100 * F.col("high") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("low"))
     meetings = held.join(others, "token").where((F.col("leaf") != F.col("other")) & similar).select("doc", "leaf", "other").distinct()
     pair = F.xxhash64(F.least("leaf", "other"), F.greatest("leaf", "other")).alias("pair")
-    meetings = stage(meetings.select(pair, (F.col("leaf") > F.col("other")).cast("int").alias("side"), "doc"), "leaf-meetings")
-    shared = meetings.select("doc").distinct().withColumn("shared", F.lit(True))
-
-    # The hashed ids, at most _FILTER of them, keep most other texts out of the shuffle.
-    hashed = F.pmod(F.xxhash64("doc"), F.lit(_FILTER)).alias("hashed")
-    candidates = texts.withColumn("hashed", hashed).join(F.broadcast(places.select(hashed).distinct()), "hashed", "left_semi")
-    members = candidates.join(places.join(shared, "doc", "left"), "doc").select("leaf", F.coalesce("shared", F.lit(False)).alias("shared"), "doc", "text")
-    within = members.repartition("leaf").sortWithinPartitions("leaf", "doc").mapInArrow(_within_leaves(words_per_shingle, percent), _COMPARED)
-    within = stage(within, "leaves")
-    sets_met = within.where("doc is not null")
-    trees = meetings.join(sets_met.select("doc", "n", "bits"), "doc").select("pair", "side", "doc", "n", "bits")
-    near = trees.repartition("pair").sortWithinPartitions("pair").mapInArrow(_meet(percent), _MEETING)
-    between = near.join(sets_met.select("doc", "shingles"), "doc").select("pair", "side", "doc", "shingles")
-    between = between.repartition("pair").sortWithinPartitions("pair").mapInArrow(_between_leaves(percent), _EDGES)
-    links = within.where("a is not null").select("a", "b").unionByName(between)
+    meetings = meetings.select(pair, (F.col("leaf") > F.col("other")).cast("int").alias("side"), "doc")
+    meetings = meetings.unionByName(places.select(F.col("leaf").alias("pair"), F.lit(0).alias("side"), "doc"))
+
+    bitmaps = _only(described.where("doc is not null").select("doc", "n_shingles", "bits"), places)
+    trees = meetings.join(bitmaps, "doc").select("pair", "side", "doc", "n_shingles", "bits")
+    near = stage(trees.repartition("pair").sortWithinPartitions("pair").mapInArrow(_meet(percent), _MEETING), "near-sets")
+    compared = near.join(_only(texts, near), "doc").select("pair", "side", "doc", "text")
+    links = compared.repartition("pair").sortWithinPartitions("pair").mapInArrow(_compare(words_per_shingle, percent), _EDGES)
     groups = connected_components(links)
 
     linked = classes.join(groups, F.col("head") == F.col("id"), "left").select("hi", "lo", F.coalesce("component", "head").alias("component"))
