@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import clean, flatten
-from crease.plans import build, ingest, quality, reports
+from crease.plans import build, ingest, quality, recheck, records, reports
 from crease.session import fresh_dir, stage
 from crease.sources import archives as archive_source
 from crease.sources import csv_tables, files, links
@@ -256,6 +256,21 @@ def overs_density(spark: SparkSession, root: str) -> DataFrame:
     return reports.overs_density(clean_matches(spark, root))
 
 
+# --------------------------------------------------------------- records
+
+
+def player_careers(spark: SparkSession, root: str) -> DataFrame:
+    return records.player_careers(clean_matches(spark, root), flatten_deliveries(spark, root))
+
+
+def event_standings(spark: SparkSession, root: str) -> DataFrame:
+    return records.event_standings(clean_matches(spark, root))
+
+
+def partnerships(spark: SparkSession, root: str) -> DataFrame:
+    return records.partnerships(documents(spark, root))
+
+
 # ------------------------------------------------------------ acquisition
 
 
@@ -287,6 +302,14 @@ def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("path string, length bigint, content binary").parquet(f"{out}/match_files")
 
 
+def recheck_extractions(spark: SparkSession, root: str) -> DataFrame:
+    """Check listed members against stored files; the two tables that the job
+    writes go to a new folder of the work folder."""
+    out = fresh_dir(spark, "recheck")
+    listed, stored, log = (table(spark, root, name) for name in ("unpack_log", "match_files", "fetch_log"))
+    return recheck.recheck_extractions(listed, stored, log, f"{out}/problems", f"{out}/fetch_log")
+
+
 # ------------------------------------------------------------ whole jobs
 #
 # The jobs below write their outputs to a new folder under the work folder
