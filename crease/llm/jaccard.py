@@ -45,7 +45,7 @@ _GATHERINGS = 2
 _FILTER = 1 << 20
 
 _SETS = "doc long, n_shingles long, hi long, lo long, bits binary, block int, counts binary"
-_PREFIX = "token long, hi long, lo long, n long"
+_PREFIX = "token long, hi long, n long"
 _MEETING = "pair long, side int, doc long"
 _EDGES = "a long, b long"
 
@@ -107,7 +107,7 @@ def _prefixes(size: int, percent: int, common: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
-            tokens, lengths, his, los, ns = [], [], [], [], []
+            tokens, lengths, his, ns = [], [], [], []
             for _, shingles in words.shingle_sets(batch.column(1), size):
                 n = len(shingles)
                 digest = xxhash.xxh3_128_intdigest(shingles.tobytes())
@@ -120,11 +120,10 @@ def _prefixes(size: int, percent: int, common: np.ndarray) -> Callable:
                 tokens.append(shingles[order[:keep]])
                 lengths.append(keep)
                 his.append(digest >> 64)
-                los.append(digest & (1 << 64) - 1)
                 ns.append(n)
             if tokens:
                 spread = lambda x: pa.array(np.repeat(np.array(x, np.uint64).view(np.int64), lengths))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), spread(his), spread(los), spread(ns)], ["token", "hi", "lo", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), spread(his), spread(ns)], ["token", "hi", "n"])
 
     return run
 
@@ -257,10 +256,11 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
 
     prefixes = texts.mapInArrow(_prefixes(words_per_shingle, percent, _commonness(described)), _PREFIX)
     # Of the sets with a shingle, one of similar size must come next before or after in order of size.
-    by_size = Window.partitionBy("token").orderBy("n", "hi", "lo")
+    by_size = Window.partitionBy("token").orderBy("n", "hi")
     similar = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
     cells = prefixes.repartition("token").distinct().withColumn("similar", similar).where("similar")
-    cells = stage(cells.join(classes, ["hi", "lo"]).select("token", F.col("head").alias("doc"), "n"), "shared-shingles")
+    # Half of an identity is enough here: two sets that share it only both become candidates.
+    cells = stage(cells.join(classes.select("hi", "head"), "hi").select("token", F.col("head").alias("doc"), "n"), "shared-shingles")
 
     # Sets that share shingles, directly or through others, go to one leaf.  Where that would be too
     # large, the sets with the same least shingle do, cut by a hash if they are still too many.
