@@ -139,4 +139,7 @@ def remove_personal_data(docs: DataFrame, threshold: float = 0.8, min_documents:
     pieces = F.transform("__cuts", lambda c: F.concat(F.substring(body, c["from"].cast("int") + 1, F.greatest(c["start"] - c["from"], F.lit(0)).cast("int")), c["label"]))
     rest = F.substring(body, F.col("__end").cast("int") + 1, F.length(body))
     cleaned = F.when(F.col("__cuts").isNull(), body).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    return docs.join(cuts, F.col(doc_id) == F.col("__doc"), "left").withColumn(text, cleaned).drop("__doc", "__cuts", "__end")
+    # Only texts with a match of some kind can have spans; the others need no join.
+    held = F.coalesce(reduce(Column.__or__, (body.rlike(pattern) for pattern in _PATTERNS.values())), F.lit(False))
+    changed = docs.where(held).join(cuts, F.col(doc_id) == F.col("__doc"), "left").withColumn(text, cleaned)
+    return docs.where(~held).unionByName(changed.drop("__doc", "__cuts", "__end"))
