@@ -39,8 +39,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    repeats = jaccard.near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    repeats = stage(jaccard.near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id"), "repeats")
+    return jaccard.drop_documents(docs, repeats)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -238,6 +238,20 @@ def _only(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.withColumn("hashed", hashed).join(F.broadcast(docs.select(hashed).distinct()), "hashed", "left_semi").drop("hashed")
 
 
+def drop_documents(docs: DataFrame, dropped: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` without those whose id is in ``dropped``.
+
+    Only documents that share a hashed id with a dropped one are shuffled; what
+    is broadcast are these hashed ids, at most ``_FILTER`` of them.
+    """
+    hashed = lambda column: F.pmod(F.xxhash64(column.cast("long")), F.lit(_FILTER))
+    ids = dropped.select(F.col(doc_id).alias("__dropped"))
+    marks = F.broadcast(ids.select(hashed(F.col("__dropped")).alias("__mark")).distinct())
+    marked = hashed(F.col(doc_id)) == F.col("__mark")
+    unsure = docs.join(marks, marked, "left_semi").join(ids, F.col(doc_id) == F.col("__dropped"), "left_anti")
+    return docs.join(marks, marked, "left_anti").unionByName(unsure)
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group the documents whose shingle sets are at least ``percent`` similar.
 
