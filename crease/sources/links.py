@@ -1,8 +1,9 @@
 """Download links on stored index pages, and the archives still to fetch.
 
-Index pages are parsed with Spark's regular-expression functions: comments
-are removed, every ``<a …>…</a>`` element is cut out in document order, its
-visible text is its inner HTML without tags, and its ``href`` is resolved
+Index pages are parsed with Spark's regular-expression functions: comments,
+scripts and styles are removed, every ``<a …>…</a>`` element is cut out in
+document order, its visible text is its inner HTML without tags and with
+character references decoded, and its ``href`` is resolved
 against the page address by RFC 3986 rules (scheme-relative, root-relative
 and ``../`` references, with dot segments removed by an array fold).
 """
@@ -12,15 +13,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.columns import base_name, strip_ws
+from crease.functions.columns import base_name
 
 # The three match archives the service downloads by default.
 ALLOWED_ARCHIVES = ("tests_json.zip", "odis_json.zip", "t20s_json.zip")
 
-_ANCHOR = r"(?is)<a(?:\s[^>]*)?>.*?</a\s*>"
-_OPEN_TAG = r"(?is)^<a(?:\s[^>]*)?>"
-_INNER = r"(?is)^<a(?:\s[^>]*)?>(.*)</a\s*>$"
+# The rest of a tag after its name; a quoted attribute may hold ``>``.
+_ATTRIBUTES = r"""(?:\s(?:[^>"']++|"[^"]*"|'[^']*')*+)?>"""
+_ANCHOR = rf"(?is)<a{_ATTRIBUTES}.*?</a\s*>"
+_OPEN_TAG = rf"(?is)^<a{_ATTRIBUTES}"
+_INNER = rf"(?is)^<a{_ATTRIBUTES}(.*)</a\s*>$"
+_TAG = rf"(?is)</?[a-z][^\s>]*{_ATTRIBUTES}"
 _HREF = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+
+_REFERENCE_OR_TEXT = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z]{2,4});|[^&]+|&"
+# Characters that HTML names in addresses and short labels.
+_NAMED = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " "}
+
+
+def decode_references(text: Column) -> Column:
+    """Replace numeric and the common named character references."""
+
+    def decoded(part: Column) -> Column:
+        hexadecimal = F.regexp_extract(part, "^&#[xX]([0-9a-fA-F]+);$", 1)
+        decimal = F.regexp_extract(part, "^&#([0-9]+);$", 1)
+        code = F.when(hexadecimal != "", F.conv(hexadecimal, 16, 10)).when(decimal != "", decimal).cast("int")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        out = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        for name, character in _NAMED.items():
+            out = out.when(part == name, F.lit(character))
+        return out.otherwise(part)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), F.lit(0)), decoded), "")
+
+
+def _trim(text: Column) -> Column:
+    """Without white space of any alphabet, no-break spaces included, at the ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def _href(anchor: Column) -> Column:
@@ -28,12 +58,12 @@ def _href(anchor: Column) -> Column:
     parts = [F.regexp_extract(tag, _HREF, i) for i in (1, 2, 3)]
     has_attr = tag.rlike(_HREF)
     value = F.when(parts[0] != "", parts[0]).when(parts[1] != "", parts[1]).otherwise(parts[2])
-    return F.when(has_attr, strip_ws(value))
+    return F.when(has_attr, _trim(decode_references(value)))
 
 
 def _visible_text(anchor: Column) -> Column:
     inner = F.regexp_extract(anchor, _INNER, 1)
-    return strip_ws(F.regexp_replace(inner, r"(?s)<[^>]*>", ""))
+    return _trim(decode_references(F.regexp_replace(inner, _TAG, "")))
 
 
 def remove_dot_segments(path: Column) -> Column:
@@ -77,8 +107,9 @@ def resolve_url(base: Column, ref: Column) -> Column:
 
 
 def anchors(pages: DataFrame) -> DataFrame:
-    """Every anchor outside HTML comments: ``page_id, url, pos, text, href``."""
-    html = F.regexp_replace(F.col("html"), r"(?s)<!--.*?(?:-->|$)", "")
+    """Every anchor outside comments, scripts and styles: ``page_id, url, pos,
+    text, href``."""
+    html = F.regexp_replace(F.col("html"), _HIDDEN, "")
     found = pages.where(F.col("html").isNotNull()).select(
         "page_id", "url", F.posexplode(F.regexp_extract_all(html, F.lit(_ANCHOR), 0)).alias("pos", "anchor")
     )
