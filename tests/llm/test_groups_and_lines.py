@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
-from crease.llm.jaccard import near_duplicate_groups
+from crease.llm.jaccard import drop_documents, near_duplicate_groups
 from crease.llm.lines import drop_repeated_lines
 
 
@@ -80,3 +80,12 @@ def test_lines_equal_plain_python(docs, texts):
 
 def test_lines_of_an_empty_table(no_docs):
     assert drop_repeated_lines(no_docs).collect() == []
+
+
+def test_dropping_documents_keeps_all_others(spark, docs, no_docs, texts):
+    dropped = [i for i in texts if i % 3 == 0]
+    kept = drop_documents(docs, spark.createDataFrame([(i,) for i in dropped], "doc_id long"))
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(texts) - set(dropped))
+    assert drop_documents(docs, no_docs).count() == len(texts)
+    assert drop_documents(no_docs, docs).count() == 0
