@@ -28,6 +28,8 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _NEVER = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
 #: Elements that hold a whole article.
 _WHOLE = frozenset(["article", "main"])
+#: Elements that are parts of an article, never all of it.
+_PARTS = _INLINE | frozenset("address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre section table tbody tfoot thead tr ul".split())
 #: Words in class, id or role that mark menus, adverts, notices and comments.
 _MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -40,12 +42,13 @@ _SMOOTHING = 1.0
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks as (text, tags, place of the enclosing whole element)."""
+    """Collects blocks as (text, tags, enclosing whole element, enclosing element)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether it is skipped, enclosing whole element
+        self.blocks: list[tuple[str, int, int, int]] = []
+        self.elements: list[tuple[int, str]] = [(0, "")]  # enclosing element, which comes earlier, and tag; the page is the first
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, whether it is skipped, enclosing whole element, place in elements
         self.names: Counter[str] = Counter()
         self.parts: list[str] = []
         self.tags = self.wholes = 0
@@ -53,7 +56,7 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.tags, self.open[-1][2] if self.open else 0))
+            self.blocks.append((text, self.tags, *(self.open[-1][2:] if self.open else (0, 0))))
             self.tags = 0
         self.parts = []
 
@@ -76,11 +79,12 @@ class _Blocks(HTMLParser):
             return
         if tag not in _INLINE and self.open and self.open[-1][0] == tag and tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):
             self.names[self.open.pop()[0]] -= 1  # these end where the next one starts
-        _, skipped, whole = self.open[-1] if self.open else ("", False, 0)
+        _, skipped, whole, outer = self.open[-1] if self.open else ("", False, 0, 0)
         if tag in _WHOLE and not whole:
             self.wholes += 1
             whole = self.wholes
-        self.open.append((tag, skipped or self._skipped(tag, attrs, whole), whole))
+        self.open.append((tag, skipped or self._skipped(tag, attrs, whole), whole, len(self.elements)))
+        self.elements.append((outer, tag))
         self.names[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -118,6 +122,22 @@ def _content(ratios: np.ndarray) -> np.ndarray:
     return smooth >= bar
 
 
+def _container(elements: list[tuple[int, str]], places: list[int], content: set[int]) -> list[bool]:
+    """Which elements lie in the smallest one that can hold a whole article
+    and holds all content; both are given by the elements of the blocks."""
+    blocks, found = Counter(places), Counter(content)
+    at = len(elements) - 1
+    while at and (found[at] < len(content) or blocks[at] < 2 or elements[at][1] in _PARTS):
+        outer = elements[at][0]
+        blocks[outer] += blocks[at]
+        found[outer] += found[at]
+        at -= 1
+    inside = [k == at for k in range(len(elements))]
+    for k in range(at + 1, len(elements)):
+        inside[k] = inside[elements[k][0]]
+    return inside
+
+
 def main_text(page: str | None) -> str:
     """The article of one page, its blocks joined by newlines."""
     reader = _Blocks()
@@ -126,12 +146,13 @@ def main_text(page: str | None) -> str:
     reader._end_block()
     if not reader.blocks:
         return ""
-    texts, tags, wholes = zip(*reader.blocks)
+    texts, tags, wholes, places = zip(*reader.blocks)
     content = np.flatnonzero(_content(np.array([len(t) for t in texts]) / np.maximum(tags, 1)))
     kept = {wholes[k] for k in content if wholes[k]}
     if kept:
         return "\n".join(t for t, whole in zip(texts, wholes) if whole in kept)
-    return "\n".join(texts[max(0, content[0] - 1) : content[-1] + 1])  # with the heading above
+    inside = _container(reader.elements, places, {places[k] for k in content})
+    return "\n".join(t for k, t in enumerate(texts) if inside[places[k]] or k == content[0] - 1)  # with the heading above
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -138,6 +138,14 @@ def test_main_text(page, text):
     assert pages.main_text(page) == text
 
 
+@pytest.mark.parametrize("sizes", [(400, 400, 400, 40), (300, 300, 300, 1500, 1500, 300, 300, 300), (30, 2000, 30, 30, 30, 30, 30)])
+@pytest.mark.parametrize("page", ["<div>Menu</div><div>{}</div><div>Imprint</div>", "<table><tr><td><a>Menu</a><td>{}</table>", "{}"])
+def test_short_paragraphs_are_kept_without_an_article_element(page, sizes):
+    parts = ["Head", *("x" * n for n in sizes)]
+    got = pages.main_text(page.format("<h1>Head</h1>" + "".join(f"<p>{x}</p>" for x in parts[1:]))).split("\n")
+    assert [x for x in got if x != "Menu"] == parts
+
+
 def test_pages_table(spark):
     df = spark.createDataFrame([(1, "u", "<article><p>a</article>", "x"), (2, None, None, "y")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, pages.extract_main_text(df).collect())) == [(1, "u", "a"), (2, None, "")]
