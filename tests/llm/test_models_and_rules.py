@@ -146,6 +146,31 @@ def test_short_paragraphs_are_kept_without_an_article_element(page, sizes):
     assert [x for x in got if x != "Menu"] == parts
 
 
+_LONG = "<h1>Head</h1>" + f"<p>{'x' * 300}</p>" * 3
+_SIDE = "<div class=sidebar><p>Side</p></div><div id=comments><article class=comment><p>Nice!</p></article></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='content has-sidebar'><article>{_LONG}</article>{_SIDE}</div>",
+        f"<div class='content sidebar-left'><article>{_LONG}{_SIDE}</article></div>",
+        f"<div>Top</div><div class='layout sidebar-left'>{_LONG}{_SIDE}</div>",
+        f"<article class='post category-social'>{_LONG}</article>{_SIDE}",
+        f"<article class='post social'>{_LONG}</article>{_SIDE}",
+        f"<article class='post comments'>{_LONG}</article>",
+        f"<main><div class='widget'>{_LONG}</div>{_SIDE}</main>",
+        f"<body><form action=x>{_SIDE}<div class='share-page'><div>{_LONG}</div></div></form>",
+        f"<form><main>{_LONG}<form>Search</form></main></form>",
+        f"<article>{_LONG}</article><div class=comments>{'<p>' + 'long reply ' * 90}</div>",
+        f"<div>{_LONG}</div><div class=comments>{'<p>' + 'long reply ' * 90}</div>",
+    ],
+)
+def test_marked_wrappers_keep_their_article(page):
+    got = [x for x in pages.main_text(page).split("\n") if x != "Top"]
+    assert got == ["Head", *["x" * 300] * 3]
+
+
 def test_pages_table(spark):
     df = spark.createDataFrame([(1, "u", "<article><p>a</article>", "x"), (2, None, None, "y")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, pages.extract_main_text(df).collect())) == [(1, "u", "a"), (2, None, "")]
