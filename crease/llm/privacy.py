@@ -1,4 +1,4 @@
-"""Personal data in texts, and the words around it that give it away.
+"""Personal data in texts, and the words that give it away.
 
 Runs on DataFrame functions only.
 """
@@ -23,8 +23,7 @@ _PATTERNS = {
 }
 KINDS = [*_PATTERNS, "term"]
 _PART_OF_ADDRESS = "^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
-#: Whole words of a context; one cut by the context's edge does not count.
-_BEFORE, _AFTER = r"(?<=\P{L})\p{L}{2,}+", r"\p{L}{2,}+(?=\P{L})"
+_WORD = r"\p{L}{2,}+"
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -37,70 +36,74 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def personal_spans(texts: DataFrame, context: int = 48) -> DataFrame:
-    """Personal data of rows ``doc, text``, one row per span.
+def _matches(texts: DataFrame, pattern: str) -> DataFrame:
+    """Matches in rows ``doc, text``: ``doc``, ``value``, ``start``, ``end``.
 
-    Returns ``doc``, ``kind``, ``value``, ``start``, ``end`` (code points, end
-    exclusive) and up to ``context`` characters ``before`` and ``after``.
     Positions are running sums over a document's matches, so the work stays in
     proportion to their number.
     """
+    gaps = F.transform(F.split("text", pattern, -1), F.length)
+    found = texts.select("doc", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("value"), gaps.alias("gap")).where(F.size("value") > 0)
+    each = found.select("doc", F.posexplode(F.arrays_zip("value", "gap")).alias("at", "m")).where("m.value is not null")
+    so_far = Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("m.gap") + F.length("m.value")).over(so_far)
+    return each.select("doc", F.col("m.value").alias("value"), (end - F.length("m.value")).alias("start"), end.alias("end"))
+
 
-    def of(kind: str, pattern: str) -> DataFrame:
-        gaps = F.transform(
-            F.split("text", pattern, -1),
-            lambda x: F.struct(F.length(x).alias("n"), F.right(F.concat(F.lit(" "), x), F.lit(context)).alias("before"), F.left(F.concat(x, F.lit(" ")), F.lit(context)).alias("after")),
-        )
-        found = texts.select("doc", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("value"), gaps.alias("gap")).where(F.size("value") > 0)
-        each = found.select("doc", F.posexplode(F.arrays_zip("value", "gap", F.slice("gap", F.lit(2), F.size("value")).alias("next"))).alias("at", "m"))
-        each = each.where("m.value is not null")
-        so_far = Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-        end = F.sum(F.col("m.gap.n") + F.length("m.value")).over(so_far)
-        return (
-            each.select("doc", F.lit(kind).alias("kind"), F.col("m.value").alias("value"), (end - F.length("m.value")).alias("start"), end.alias("end"), F.col("m.gap.before").alias("before"), F.col("m.next.after").alias("after"))
-            .where(_valid(kind, F.col("value")))
-        )
+def personal_spans(texts: DataFrame) -> DataFrame:
+    """Personal data of rows ``doc, text``, one row per span.
 
+    Returns ``doc``, ``kind``, ``value``, ``start`` and ``end`` (code points,
+    end exclusive).
+    """
+    of = lambda kind, pattern: _matches(texts, pattern).select("doc", F.lit(kind).alias("kind"), "value", "start", "end").where(_valid(kind, F.col("value")))
     return reduce(DataFrame.unionByName, (of(*x) for x in _PATTERNS.items()))
 
 
-def _words(text: Column, pattern: str) -> Column:
-    """The words of a short context with their positions in it."""
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    length = lambda parts, n: F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda total, x: total + F.length(x))
-    return F.transform(found, lambda word, i: F.struct(F.lower(word).alias("word"), F.length(word).alias("n"), (length(gaps, i + 1) + length(found, i)).alias("at")))
+def _may_hold(text: Column) -> Column:
+    """Whether a text has a match of some kind; the others have no spans."""
+    return F.coalesce(reduce(Column.__or__, (text.rlike(pattern) for pattern in _PATTERNS.values())), F.lit(False))
 
 
 def disclosing_terms(texts: DataFrame, spans: DataFrame, threshold: float, min_documents: int) -> DataFrame:
-    """Spans of words that reveal the personal data next to them.
+    """Spans of words that reveal personal data of the same document.
 
     A word's information about a value is their pointwise mutual information
     over all documents, as a share of the value's own information: 1 if the
-    word occurs only beside the value, 0 if they are unrelated.  Words that
-    reach ``threshold`` and stand beside the value in at least
-    ``min_documents`` documents are returned as spans of kind ``term``.
+    word occurs only in documents with the value, 0 if they are unrelated.
+    Words that reach ``threshold`` and share at least ``min_documents``
+    documents with the value are returned wherever they stand in those
+    documents, as spans of kind ``term``.  Words inside addresses do not count.
     """
-    near = spans.select(
-        "doc", F.xxhash64("kind", "value").alias("entity"),
-        F.explode(F.concat(
-            F.transform(_words(F.col("before"), _BEFORE), lambda w: F.struct(w["word"].alias("word"), (F.col("start") - F.length("before") + w["at"]).alias("start"), w["n"].alias("n"))),
-            F.transform(_words(F.col("after"), _AFTER), lambda w: F.struct(w["word"].alias("word"), (F.col("end") + w["at"]).alias("start"), w["n"].alias("n"))),
-        )).alias("w"),
-    ).select("doc", "entity", F.xxhash64("w.word").alias("word"), F.col("w.start").alias("start"), (F.col("w.start") + F.col("w.n")).alias("end"))
-    near = stage(near, "words-near-data")
-    together = near.select("doc", "entity", "word").distinct().groupBy("entity", "word").agg(F.count("*").alias("both")).where(F.col("both") >= min_documents)
-    together = stage(together, "words-with-data")
-    holders = near.select("doc", "entity").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
-    words = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{2,}+"), F.lit(0)), lambda w: F.xxhash64(w)))
-    everywhere = (
-        texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("of_word"))
-        .join(together.select("word").distinct(), "word", "left_semi")
-    )
     total = F.lit(float(max(2, texts.count())))
-    own = F.log(total / F.col("of_entity"))
+    held = spans.select("doc", F.xxhash64("kind", "value").alias("entity")).distinct()
+    repeated = held.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") >= min_documents)
+    repeated = repeated.withColumn("own", F.log(total / F.col("of_entity"))).where("own > 0")
+    holders = stage(held.join(repeated, "entity"), "repeated-data")
+    # A word in too many documents cannot reach the threshold, whatever it shares.
+    may_tell = lambda own: F.log(total / F.col("of_word")) >= threshold * F.col(own) - 1e-9
+
+    words = F.regexp_extract_all(F.regexp_replace("text", _PATTERNS["email"], " "), F.lit(_WORD), F.lit(0))
+    words = F.explode(F.array_distinct(F.transform(words, lambda w: F.xxhash64(F.lower(w))))).alias("word")
+    everywhere = texts.select(words).groupBy("word").agg(F.count("*").alias("of_word")).where(F.col("of_word") >= min_documents)
+    candidates = texts.where(_may_hold(F.col("text")))
+    near = candidates.join(holders.groupBy("doc").agg(F.min("own").alias("least")), "doc").select("doc", "least", words)
+    near = near.join(everywhere, "word").where(may_tell("least")).drop("least").join(holders, "doc").where(may_tell("own"))
+    near = stage(near, "words-with-data")
     told = F.log(F.col("both") * total / (F.col("of_word") * F.col("of_entity")))
-    strong = together.join(everywhere, "word").join(holders, "entity").where((own > 0) & (told >= threshold * own)).select("entity", "word")
-    return near.join(strong, ["entity", "word"], "left_semi").select("doc", F.lit("term").alias("kind"), "start", "end").distinct()
+    strong = (
+        near.groupBy("entity", "word").agg(F.count("*").alias("both"), *(F.first(c).alias(c) for c in ("of_word", "of_entity", "own")))
+        .where((F.col("both") >= min_documents) & (told >= threshold * F.col("own"))).select("entity", "word")
+    )
+    terms = stage(near.join(strong, ["entity", "word"], "left_semi").select("doc", "word").distinct(), "disclosing-words")
+
+    placed = _matches(candidates.join(terms.select("doc").distinct(), "doc", "left_semi"), _WORD)
+    placed = placed.select("doc", F.xxhash64(F.lower("value")).alias("word"), "start", "end").join(terms, ["doc", "word"], "left_semi")
+    addresses = spans.where("kind = 'email'").select("doc", F.lit(None).cast("long").alias("word"), "start", "end")
+    so_far = Window.partitionBy("doc").orderBy("start", F.col("word").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    covered = F.coalesce(F.max(F.when(F.col("word").isNull(), F.col("end"))).over(so_far), F.lit(0))
+    apart = placed.drop("word").withColumn("word", F.lit(0).cast("long")).unionByName(addresses.join(terms.select("doc").distinct(), "doc", "left_semi"))
+    return apart.withColumn("covered", covered).where("word is not null and start >= covered").select("doc", F.lit("term").alias("kind"), "start", "end")
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_documents: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -139,7 +142,6 @@ def remove_personal_data(docs: DataFrame, threshold: float = 0.8, min_documents:
     pieces = F.transform("__cuts", lambda c: F.concat(F.substring(body, c["from"].cast("int") + 1, F.greatest(c["start"] - c["from"], F.lit(0)).cast("int")), c["label"]))
     rest = F.substring(body, F.col("__end").cast("int") + 1, F.length(body))
     cleaned = F.when(F.col("__cuts").isNull(), body).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    # Only texts with a match of some kind can have spans; the others need no join.
-    held = F.coalesce(reduce(Column.__or__, (body.rlike(pattern) for pattern in _PATTERNS.values())), F.lit(False))
+    held = _may_hold(body)  # the others need no join
     changed = docs.where(held).join(cuts, F.col(doc_id) == F.col("__doc"), "left").withColumn(text, cleaned)
     return docs.where(~held).unionByName(changed.drop("__doc", "__cuts", "__end"))

@@ -123,6 +123,17 @@ def test_words_that_give_an_address_away_are_removed(spark):
         assert cleaned[k] == text.replace("Quillon", "<TERM>").replace("q@x.example.org", "<EMAIL>")
 
 
+def test_words_that_give_an_address_away_are_removed_from_the_whole_text(spark):
+    rows = [(k, f"Quillon wrote. {prose(k, 60)}. Ask quillon@x.example.org now. {prose(k + 100, 60)}. Thanks, QUILLON") for k in range(6)]
+    rows += [(k, f"{prose(k + 200, 130)} ask now, wrote thanks") for k in range(6, 90)]
+    cleaned = {r.doc_id: r.text for r in privacy.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows:
+        if k < 6:
+            assert cleaned[k].startswith("<TERM> wrote. ") and cleaned[k].endswith(" Thanks, <TERM>") and " Ask <EMAIL> now. " in cleaned[k]
+        else:
+            assert cleaned[k] == text
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
