@@ -38,8 +38,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    repeats = stage(jaccard.near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id"), "repeats")
+    """Keep the document with the most distinct text of each group of near duplicates.
+
+    A repeated line is left in one document only, which may be any of its group;
+    the one that still has it has more text.  Ties go to the smallest ``doc_id``.
+    """
+    groups = stage(jaccard.near_duplicate_groups(docs), "groups")
+    fullest = F.max(F.struct("n_shingles", F.bitwise_not("doc_id").alias("last")))
+    kept = groups.groupBy("component_id").agg(fullest.alias("best")).select(F.bitwise_not("best.last").alias("doc_id"))
+    repeats = stage(groups.join(kept, "doc_id", "left_anti").select("doc_id"), "repeats")
     return jaccard.drop_documents(docs, repeats)
 
 
