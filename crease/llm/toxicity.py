@@ -20,6 +20,12 @@ def _chance(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
+def _likelihood(held: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Greatest log-likelihood of ``held`` texts out of ``of`` holding an n-gram."""
+    part = lambda n: n * np.log(np.maximum(n, 1) / of)
+    return part(held) + part(of - held)
+
+
 @dataclass
 class ToxicityModel:
     """Weights of n-gram buckets, naive Bayes ratios included, and bias."""
@@ -37,16 +43,20 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, share: float, smoothing: f
     """Fit the classifier; ``share`` is the share of toxic texts to expect.
 
     An n-gram's feature is its share of the text's n-grams, scaled by the log
-    of how much more often toxic texts hold it than others; ratios within
-    ``evidence`` standard errors of zero count as zero.  Logistic loss with an
-    L2 penalty is minimised by accelerated gradient steps.
+    of how much more often toxic texts hold it than others.  The ratio counts as
+    zero where a likelihood ratio test finds the difference to be worth less
+    than ``evidence`` standard errors; n-grams that only toxic texts hold pass
+    it with few texts.  Logistic loss with an L2 penalty is minimised by
+    accelerated gradient steps.
     """
     held = np.zeros((2, 1 << _BITS))
     for text, label in zip(texts, toxic):
         held[label, ngrams.text_rates(text, _SIZES, _BITS)[0]] += 1
+    sizes = np.bincount(toxic, minlength=2)[:, None]
+    strength = 2 * (_likelihood(held, sizes).sum(0) - _likelihood(held.sum(0), sizes.sum()))
     held += smoothing
-    ratio = np.diff(np.log(held / (np.bincount(toxic, minlength=2)[:, None] + 2 * smoothing)), axis=0)[0]
-    ratio[np.abs(ratio) < evidence * np.sqrt((1 / held).sum(0))] = 0
+    ratio = np.diff(np.log(held / (sizes + 2 * smoothing)), axis=0)[0]
+    ratio[strength < evidence**2] = 0
     # Counting again costs less than keeping every n-gram of every text.
     rates = (ngrams.text_rates(text, _SIZES, _BITS) for text in texts)
     parts = [(found[used], portion[used]) for found, portion in rates for used in [ratio[found] != 0]]

@@ -42,6 +42,19 @@ def test_toxic_words_are_found_in_unseen_texts(spark, docs, no_docs):
     assert toxicity.score_toxicity(no_docs, model).collect() == []
 
 
+def test_an_insult_of_few_toxic_texts_is_learnt():
+    def text(k, insult):
+        words = prose(k, 80).split()
+        words[5::40] = [insult] * len(words[5::40])
+        return " ".join(words)
+
+    # Made-up insults; 3 % of the toxic texts hold the second one.
+    toxic = [text(k, "wozzlequib" if k < 12 else "grumblefink") for k in range(400)]
+    model = toxicity.fit_toxicity(toxic + [prose(k, 80) for k in range(400, 1600)], np.repeat([1, 0], [400, 1200]), 0.25)
+    assert np.mean(model.score([text(k, "wozzlequib") for k in range(2000, 2050)]) >= 0.7) > 0.9
+    assert np.mean(model.score([prose(k, 80) for k in range(2000, 2200)]) >= 0.7) < 0.02
+
+
 def test_neighbours_equal_all_pairs(spark):
     r = np.random.default_rng(3)
     vectors = {int(i): r.normal(size=8).astype(np.float32).tolist() for i in range(300)}
