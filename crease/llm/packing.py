@@ -92,6 +92,7 @@ def _pack(path: str, end_id: int, capacity: int, per_token: float, per_pair: flo
                 size += len(ids)
                 if size >= _POOL_SEQUENCES * capacity and (out := packed(False)):
                     yield out
+        reader.forget_words()
         if held and (out := packed(True)):
             yield out
 

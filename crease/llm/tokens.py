@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: White space whose grouping depends on what stands on both sides of a space.
 _LONG_GAP = re.compile(r"\s (?:\s|$)")
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 400_000
+_GROUP_CHARS = 4_000_000
 
 
 class TokenReader:
@@ -19,8 +22,9 @@ class TokenReader:
 
     The tokenizer never joins a space to what stands before it, so a text can
     be cut before its single spaces and the parts encoded on their own.  Texts
-    with longer gaps go to the tokenizer whole.  ``_MOST_WORDS`` bounds the
-    memory, not the result: a full table starts anew.
+    with longer gaps go to the tokenizer whole.  The new words of many texts are
+    encoded in one call.  ``_MOST_WORDS`` bounds the memory, not the result: a
+    full table starts anew.
     """
 
     def __init__(self, path: str):
@@ -30,25 +34,41 @@ class TokenReader:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > _MOST_WORDS:
+            self.known = {}
+        new = list(words - self.known.keys())
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
+        ends = [4 * n for n in accumulate(map(len, ids), initial=0)]
+        self.known.update((word, data[a:b]) for word, a, b in zip(new, ends, ends[1:]))
 
-    def encode(self, texts: list[str | None]):
+    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
+        cut = [[t] if "\0" in t or _LONG_GAP.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
+        self._learn(set(chain.from_iterable(cut)))
+        for parts in cut:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as unsigned 32-bit numbers."""
+        group, chars = [], 0
         for text in texts:
-            text = text or ""
-            if _LONG_GAP.search(text):
-                yield np.frombuffer(self._ids([text])[0], np.uint32)
-                continue
-            parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-            new = list({p for p in parts if p not in self.known})
-            if len(self.known) + len(new) > _MOST_WORDS:
-                self.known, new = {}, list(set(parts))
-            self.known.update(zip(new, self._ids(new)))
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
+            group.append(text or "")
+            chars += len(group[-1])
+            if chars >= _GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        yield from self._encode_group(group)
+
+    def forget_words(self) -> None:
+        """Give back the memory of the words seen so far."""
+        self.known = {}
 
 
 @lru_cache(maxsize=2)
 def token_reader(path: str) -> TokenReader:
-    """The reader of this Python process, so that later tasks know its words."""
+    """The reader of this Python process, so that later tasks need not load it.
+
+    A task that ends should have it forget its words: idle processes stay.
+    """
     return TokenReader(path)
