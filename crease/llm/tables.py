@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, jaccard, language, lines, neighbours, packing, pages, privacy, quality, toxicity
+from crease.llm import bpe, jaccard, language, lines, neighbours, packing, pages, privacy, quality, search, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -93,3 +93,8 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines every document loses, and a checksum of the rest."""
     kept = lines.drop_repeated_lines(_read(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in wording to every benchmark item."""
+    return search.search_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
