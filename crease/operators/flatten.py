@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.columns import route_format
+from crease.functions.columns import col_of, route_format
 
 
 def outcome_margin(docs: DataFrame) -> DataFrame:
@@ -107,8 +107,8 @@ def ball_array(doc: str = "doc") -> Column:
     return F.flatten(F.coalesce(F.transform(F.col(f"{doc}.innings"), over_balls), F.array(none)))
 
 
-def ball_columns(ball: str = "_ball") -> list[Column]:
-    b = F.col(ball)
+def ball_columns(ball: str | Column = "_ball") -> list[Column]:
+    b = col_of(ball)
     return [
         b["innings"].alias("innings"),
         b["batting_team"].alias("batting_team"),
@@ -130,10 +130,10 @@ def balls(docs: DataFrame) -> DataFrame:
     return exploded.select("path", "match_id", *ball_columns())
 
 
-def last_wicket_columns(wickets: str = "_wickets") -> list:
+def last_wicket_columns(wickets: str | Column = "_wickets") -> list:
     """``wicket_kind``, ``wicket_player_out`` and ``wicket_fielders`` from
     the last entry of a ball's wickets list."""
-    w = F.try_element_at(F.col(wickets), F.lit(-1))
+    w = F.try_element_at(col_of(wickets), F.lit(-1))
     names = F.filter(F.transform(w["fielders"], lambda f: f["name"]), lambda n: n.isNotNull() & (n != ""))
     return [
         w["kind"].alias("wicket_kind"),

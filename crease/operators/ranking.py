@@ -81,3 +81,25 @@ def number_within_groups(
     return joined.withColumn(out, F.when(F.col("_counted"), position)).drop(
         "_counted", "_part", "_seq", "_first", "_offset", "_s_part", *[f"_s_{k}" for k in keys]
     )
+
+
+def number_rows(df: DataFrame, order: list[str], out: str = "number") -> DataFrame:
+    """Number all rows from 0 in ascending ``order``, without one task for all.
+
+    Rows are range-partitioned and numbered within their partition; the sizes of
+    the partitions before it, one number each, complete the position.  The result
+    is staged, so a row keeps its number however often it is read.
+    """
+    columns = [F.col(c).asc_nulls_first() for c in order]
+    numbered = stage(
+        df.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("_seq", F.monotonically_increasing_id()),
+        "rows",
+    )
+    part = F.shiftright("_seq", 33)
+    starts, before = [], 0
+    for found, rows in numbered.groupBy(part).count().orderBy(part).collect():
+        starts.append((found, before))
+        before += rows
+    offsets = df.sparkSession.createDataFrame(starts, "_part bigint, _before bigint")
+    place = F.col("_before") + F.col("_seq").bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.join(F.broadcast(offsets), part == F.col("_part")).withColumn(out, place).drop("_seq", "_part", "_before")

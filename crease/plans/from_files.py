@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import clean, flatten
-from crease.plans import build, ingest, quality, recheck, records, reports
+from crease.plans import build, dashboard, ingest, innings, quality, ratings, recheck, records, reports, revisions
 from crease.session import fresh_dir, stage
 from crease.sources import archives as archive_source
 from crease.sources import csv_tables, files, links
@@ -271,6 +271,18 @@ def partnerships(spark: SparkSession, root: str) -> DataFrame:
     return records.partnerships(documents(spark, root))
 
 
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_ratings(clean_matches(spark, root))
+
+
+def expected_runs(spark: SparkSession, root: str) -> DataFrame:
+    return innings.expected_runs(documents(spark, root))
+
+
+def revision_history(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.revision_history(table(spark, root, "match_files"))
+
+
 # ------------------------------------------------------------ acquisition
 
 
@@ -344,6 +356,11 @@ def write_csv(spark: SparkSession, root: str) -> DataFrame:
     return csv_tables.write_csv(matches, deliveries, fresh_dir(spark, "csv"))
 
 
+def build_dashboard_model(spark: SparkSession, root: str) -> DataFrame:
+    matches, deliveries = built(spark, root)
+    return dashboard.build_dashboard_model(matches, deliveries, build.parquet_store(fresh_dir(spark, "dashboard")))
+
+
 def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     return build.run_all_reports(
         clean_matches(spark, root), flatten_deliveries(spark, root), fresh_dir(spark, "reports")
