@@ -53,9 +53,12 @@ INFO = _struct(
     ("team_type", _S),
 )
 
-# A match document.  Text fields accept JSON numbers as their text (a season
-# of 2019 reads as "2019"); integer fields reject text, so a document with
-# "overs": "20" does not fit and is set aside.  Unknown keys are ignored.
+# Text fields that may be JSON numbers: a season of 2019 reads as "2019".
+NUMBERS_AS_TEXT = {"season", "match_number"}
+
+# A match document.  Other text fields accept text only, and integer fields
+# reject it, so a document with "overs": "20" does not fit and is set aside.
+# Unknown keys are ignored.
 DOCUMENT_SCHEMA = _struct(
     ("info", INFO),
     (

@@ -8,11 +8,14 @@ the current ``.json`` files into accepted documents and rejected ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions.columns import match_id_from_path
-from crease.schemas import CORRUPT_COLUMN, PARSE_SCHEMA
+from crease.schemas import CORRUPT_COLUMN, DOCUMENT_SCHEMA, NUMBERS_AS_TEXT, PARSE_SCHEMA
 
 # Reader options that make from_json as strict as a standard JSON parser.
 _STRICT_JSON = {
@@ -60,6 +63,47 @@ def match_ids(current: DataFrame) -> DataFrame:
     return json_files(current).select("path", match_id_from_path("path").alias("match_id"))
 
 
+def _every_text(value: str, kind: T.DataType, test: Callable[[str, bool], str], name: str = "", depth: int = 0) -> str:
+    """SQL for whether ``test`` holds for every text field inside a parsed value; its
+    second argument says whether the field may be a number."""
+    if isinstance(kind, T.StructType):
+        inside = [_every_text(f"{value}.{f.name}", f.dataType, test, f.name, depth) for f in kind.fields]
+        return " and ".join(x for x in inside if x)
+    if isinstance(kind, (T.ArrayType, T.MapType)):
+        values, element = (value, kind.elementType) if isinstance(kind, T.ArrayType) else (f"map_values({value})", kind.valueType)
+        inside = _every_text(f"x{depth}", element, test, name, depth + 1)
+        return inside and f"coalesce(forall({values}, x{depth} -> {inside}), true)"
+    return f"coalesce({test(value, name in NUMBERS_AS_TEXT)}, true)" if isinstance(kind, (T.StringType, T.VariantType)) else ""
+
+
+def _as_variants(kind: T.DataType) -> T.DataType:
+    """The same type with variants, which know their JSON type, for all text."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_variants(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_as_variants(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(kind.keyType, _as_variants(kind.valueType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _text_is_text(text: str, parsed: str) -> Column:
+    """Whether all text fields hold JSON text.
+
+    The parser also turns other values into text: ``true``, ``12`` and ``{"a":1}``.
+    Only a document with text that looks like one of them is parsed again, with
+    types kept.
+    """
+    number = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|[+-]?(INF|Infinity)"
+    other, numeric = r"true|false|[\[{](.|\n)*", "|BIGINT|DOUBLE|FLOAT|DECIMAL.*"
+    surely = lambda value, number_too: f"not {value} rlike r'^({other}{'' if number_too else '|' + number})$'"
+    exactly = lambda value, number_too: f"schema_of_variant({value}) rlike '^(STRING|VOID{numeric if number_too else ''})$'"
+    kinds = _as_variants(DOCUMENT_SCHEMA)
+    options = ", ".join(f"'{part}'" for option in _STRICT_JSON.items() for part in option)
+    again = f"array(from_json({text}, '{kinds.simpleString()}', map({options})))"
+    return F.expr(f"({_every_text(parsed, DOCUMENT_SCHEMA, surely)}) or forall({again}, doc -> {_every_text('doc', kinds, exactly)})")
+
+
 def _rejection_reason(content: Column, text: Column, parsed: Column) -> Column:
     """Why a file cannot be accepted, or NULL when it can.
 
@@ -70,16 +114,18 @@ def _rejection_reason(content: Column, text: Column, parsed: Column) -> Column:
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     # As the first member of an object that has one more, a single JSON value
     # leaves exactly two keys; text that continues after it adds or hides some.
-    keys = F.expr("json_object_keys(concat('{\"document\":', _doc_text, ',\"end\":1}'))")
+    # The other key is a digest of the text, which cannot write it itself.
+    end = F.md5(content)
+    keys = F.json_object_keys(F.concat(F.lit('{"document":'), text, F.lit(',"'), end, F.lit('":1}')))
     return (
         F.when(~F.expr("is_valid_utf8(_doc_text)"), F.lit("content is not valid UTF-8"))
         .when(content.substr(1, 3) == F.lit(_BOM), F.lit("content starts with a byte-order mark"))
         .when(trimmed == "", F.lit("file is empty"))
         .when(keys.isNull(), F.lit("text is not well-formed JSON (truncated or malformed)"))
-        .when(keys != F.array(F.lit("document"), F.lit("end")), F.lit("text holds more than one JSON value"))
+        .when(keys != F.array(F.lit("document"), end), F.lit("text holds more than one JSON value"))
         .when(~trimmed.startswith("{"), F.lit("top-level JSON value is not an object"))
         .when(
-            parsed.isNull() | parsed[CORRUPT_COLUMN].isNotNull(),
+            parsed.isNull() | parsed[CORRUPT_COLUMN].isNotNull() | ~_text_is_text("_doc_text", "_parsed"),
             F.lit("a known field has the wrong JSON type"),
         )
     )

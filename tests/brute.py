@@ -43,15 +43,13 @@ class Reject(Exception):
 
 
 def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, (int, float)):
-        return json.dumps(v)
-    return json.dumps(v, separators=(",", ":"))
+    if v is not None and not isinstance(v, str):
+        raise Reject("text")
+    return v
+
+
+def _text_or_number(v):
+    return json.dumps(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else _text(v)
 
 
 def _int(v):
@@ -91,7 +89,7 @@ def typed_document(doc) -> dict:
     info = _obj(doc.get("info")) or {}
     out_info = {
         "match_type": _text(info.get("match_type")),
-        "season": _text(info.get("season")),
+        "season": _text_or_number(info.get("season")),
         "venue": _text(info.get("venue")),
         "city": _text(info.get("city")),
         "dates": _texts(info.get("dates")),
@@ -115,7 +113,7 @@ def typed_document(doc) -> dict:
     out_info["outcome_type"], out_info["outcome_by"] = first
     event = _obj(info.get("event")) or {}
     out_info["event_name"] = _text(event.get("name"))
-    out_info["event_match_number"] = _text(event.get("match_number"))
+    out_info["event_match_number"] = _text_or_number(event.get("match_number"))
     officials = _obj(info.get("officials"))
     out_info["officials"] = None if officials is None else {k: _texts(v) for k, v in officials.items()}
     innings = []

@@ -8,6 +8,7 @@ import json
 from crease.operators import flatten
 from crease.schemas import MATCH_FILES_SCHEMA
 from crease.sources import files
+from tests import brute
 
 T0 = dt.datetime(2026, 10, 1)
 
@@ -138,3 +139,26 @@ def test_text_after_the_object_is_rejected(spark):
     current = spark.createDataFrame(rows, "path string, modified_at timestamp, length long, content binary")
     rejected = {r.match_id for r in files.quarantine_documents(files.parse_documents(current)).collect()}
     assert rejected == {str(k) for k in range(len(bad))}
+
+
+def test_text_fields_take_text_only(spark):
+    def doc(**info):
+        return json.dumps({"info": {"season": 2019, "event": {"match_number": 3}, **info}})
+
+    def ball(**fields):
+        return json.dumps({"innings": [{"overs": [{"deliveries": [{"batter": "A"}, {"batter": "B", **fields}]}]}]})
+
+    good = [
+        doc(), doc(season="true", city="false", venue="12", teams=["{x}", "[1]", None], dates=["2019-01-01"]), doc(season=1.5, city="{\n}"),
+        doc(officials={"umpires": ["-7", None]}, gender=None), ball(bowler="1e5", wickets=[{"kind": "{}", "fielders": [{"name": "9"}, {}]}]),
+    ]
+    bad = [
+        doc(city={"a": 1}), doc(city=True), doc(venue=5), doc(season=False), doc(season=[2019]), doc(event={"name": 1.5}), doc(event={"match_number": {}}),
+        doc(teams=["A", 5]), doc(officials={"umpires": ["U", True]}), doc(toss={"winner": ["A"]}), ball(bowler=7), ball(wickets=[{"kind": "x", "fielders": [{"name": "B"}, {"name": 2}]}]),
+        '{"info":{}},"end":1} trailing', '{"info":{}},"end":1', '{"info":{}} {}', '{"info":{}},"document":{"info":{}}',
+    ]
+    entries = [(f"/x/{n:02}.json", text) for n, text in enumerate(good + bad)]
+    result = parsed(spark, entries)
+    assert [r.path for r in files.read_documents(result).orderBy("path").collect()] == [path for path, _ in entries[: len(good)]]
+    for path, text in entries:
+        assert (brute.parse(text.encode())[1] is None) == (path < entries[len(good)][0]), text
