@@ -4,55 +4,34 @@ Stored match files arrive as a stream of ``match_files`` rows, in any order:
 a path may come again with a later ``modified_at``, an older version may
 arrive after a newer one, and exact repeats occur.
 
-* :func:`start_deliveries` keeps, per path, the latest version seen in the
-  streaming state store (``applyInPandasWithState``); only a strictly newer
-  version passes.  Each passing version is parsed and flattened on the JVM
-  and appended to a Parquet table through the exactly-once file sink,
-  together with one marker row when the version has no balls (rejected or
-  empty).  :func:`current_deliveries` reads the table as its current view:
-  the rows of the latest version of every path.
-* :func:`start_matches` runs a ``foreachBatch`` job that merges each batch
-  into a snapshot of current flat match rows and updates the filled and
-  numbered match state: one new file can change the donors and numbering
+* :func:`start_deliveries` replaces the balls of every path of which a newer
+  version arrived.  :func:`current_deliveries` reads the balls.
+* :func:`start_matches` keeps the current flat match rows and, beside them, the
+  filled and numbered ones: one new file can change the donors and numbering
   groups of other matches, so the rows it can affect are refilled against
-  the current pool and the touched numbering groups are renumbered.  Every batch writes versioned folders named after its
-  batch id, so a replayed batch rewrites the same folders; a commit file
-  marks the version readers may use.
+  the current pool and the touched numbering groups are renumbered.
 
-Both queries checkpoint to a folder the caller names, so a stopped and
-restarted query continues where it left off, losing and repeating nothing.
+Both run as ``foreachBatch`` jobs over bucketed tables (see
+:mod:`crease.streaming.snapshots`): a small batch rewrites only the buckets of
+the paths it changes, and rows of older versions disappear with it.  Both
+checkpoint to a folder the caller names, so a stopped and restarted query
+continues where it left off, losing and repeating nothing.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crease.functions.columns import is_blank
 from crease.operators import clean, flatten
 from crease.schemas import DELIVERY_SCHEMA, MATCH_FILES_SCHEMA
 from crease.session import scratch, stage
 from crease.sources import files
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_VERSION_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modified_at", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType([T.StructField("latest", T.TimestampType())])
+from crease.streaming.snapshots import Snapshots
 
 
 def file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,119 +42,78 @@ def file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def _newer_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the newest arriving version of a path when it is newer than the
-    latest one already applied, and remember it."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.loc[pdf["modified_at"].idxmax()]
-        if best is None or top["modified_at"] > best["modified_at"]:
-            best = top
-    if best is None:
-        return
-    if state.exists:
-        (latest,) = state.get
-        if pd.Timestamp(best["modified_at"]) <= pd.Timestamp(latest):
-            return
-    state.update((pd.Timestamp(best["modified_at"]).to_pydatetime(),))
-    yield pd.DataFrame([best[["path", "modified_at", "length", "content"]]])
-
-
-def newer_versions(stream: DataFrame) -> DataFrame:
-    """The versions that replace what was applied before, one per path and
-    batch; older versions and exact repeats are dropped."""
-    return stream.groupBy("path").applyInPandasWithState(
-        _newer_versions, _VERSION_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _start(stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None, buckets: int, merge: Callable[[Snapshots, DataFrame, int], None]) -> StreamingQuery:
+    store = Snapshots(stream.sparkSession, folder, buckets)
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch(stream.sparkSession):
+            merge(store, batch, batch_id)
 
-_STREAM_COLUMNS = ["path", "modified_at", "reason", *DELIVERY_SCHEMA.fieldNames()]
-_STREAM_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modified_at", T.TimestampType()),
-        T.StructField("reason", T.StringType()),
-        *DELIVERY_SCHEMA.fields,
-    ]
-)
-
-
-def delivery_rows(versions: DataFrame) -> DataFrame:
-    """Flattened balls of each version, or one marker row (``innings`` NULL)
-    for a version without balls, so that it still supersedes older rows.  A
-    rejected version's marker carries its ``reason``."""
-    parsed = files.parse_documents(versions, keep=("modified_at",))
-    exploded = parsed.select(
-        "path", "match_id", "modified_at", "reason", F.explode_outer(flatten.ball_array()).alias("_ball")
-    )
-    b = exploded.select("path", "match_id", "modified_at", "reason", *flatten.ball_columns())
-    return b.select(*[c for c in b.columns if c != "_wickets"], *flatten.last_wicket_columns()).select(*_STREAM_COLUMNS)
-
-
-def start_deliveries(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append new versions' balls to the Parquet ``table``."""
-    writer = (
-        delivery_rows(newer_versions(stream.where(F.col("path").endswith(".json"))))
-        .writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def _newer(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The latest arriving version of each path, if newer than the ``known`` one."""
+    latest = files.current_files(files.json_files(batch))
+    if known is None:
+        return latest
+    old = known.select("path", F.col("modified_at").alias("_old"))
+    return latest.join(old, "path", "left").where("_old is null or modified_at > _old").drop("_old")
+
+
+def _committed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    store = Snapshots(spark, folder)
+    commit = store.latest()
+    if commit is None:
+        raise RuntimeError(f"no committed batch under {folder}")
+    return store.read(commit, table)
+
+
+# --------------------------------------------------------------- deliveries
 
 
-def _latest_rows(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.schema(_STREAM_SCHEMA).parquet(table)
-    latest = rows.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
-    return rows.join(latest, ["path", "modified_at"], "left_semi")
+def merge_deliveries(store: Snapshots, batch: DataFrame, batch_id: int) -> None:
+    """Replace the balls of every path of which the batch holds a newer version.
+
+    ``versions`` keeps the applied version of every path, rejected ones with
+    their reason, so that an older version arriving later changes nothing.
+    """
+    prior = store.open(batch_id)
+    newer = _newer(batch, store.read(prior, "versions") if prior else None)
+    parsed = stage(files.parse_documents(newer, keep=("modified_at",)), "stream-documents")
+    tables = {
+        "versions": parsed.select("path", "match_id", "modified_at", "reason"),
+        "deliveries": flatten.flatten_deliveries(files.read_documents(parsed)),
+    }
+    store.commit(batch_id, {name: store.replace(prior, batch_id, name, parsed, rows) for name, rows in tables.items()})
+
+
+def start_deliveries(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+    """Keep the delivery table under the folder ``table`` current.
+
+    More ``buckets`` make smaller rewrites; they are fixed by the first batch.
+    """
+    return _start(stream, table, checkpoint, trigger, buckets, merge_deliveries)
 
 
 def current_deliveries(spark: SparkSession, table: str) -> DataFrame:
-    """The current view of a streamed delivery table: for each path only
-    the balls of its latest version."""
-    current = _latest_rows(spark, table).where(F.col("innings").isNotNull())
-    return current.select("path", *DELIVERY_SCHEMA.fieldNames())
+    """The balls of the latest version of every path."""
+    return _committed(spark, table, "deliveries").select("path", *DELIVERY_SCHEMA.fieldNames())
 
 
 def current_rejected(spark: SparkSession, table: str) -> DataFrame:
     """Paths whose latest streamed version was set aside, with the reason."""
-    return _latest_rows(spark, table).where(F.col("reason").isNotNull()).select("path", "match_id", "reason")
+    return _committed(spark, table, "versions").where("reason is not null").select("path", "match_id", "reason")
 
 
 # ------------------------------------------------------------------ matches
 
 
-def _committed(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
-    """Highest committed batch id under ``folder`` (below ``below`` when
-    given), or None."""
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_commits")
-    fs = path.getFileSystem(hconf)
-    if not fs.exists(path):
-        return None
-    ids = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
-    ids = [i for i in ids if below is None or i < below]
-    return max(ids) if ids else None
-
-
-def _commit(spark: SparkSession, folder: str, batch_id: int) -> None:
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_commits/{batch_id}")
-    fs = path.getFileSystem(hconf)
-    fs.create(path, True).close()
-
-
-def _flat_versions(batch: DataFrame) -> DataFrame:
-    """Latest version per path within a batch, flattened; a rejected file
-    keeps a row with ``doc`` NULL so that it replaces older versions."""
-    latest = files.current_files(batch.where(F.col("path").endswith(".json")))
-    parsed = files.parse_documents(latest, keep=("modified_at",))
+def _flat_versions(newer: DataFrame) -> DataFrame:
+    """Flat match rows; a rejected file keeps a row with ``accepted`` false, so that
+    it replaces older versions."""
+    parsed = files.parse_documents(newer, keep=("modified_at",))
     parsed = parsed.withColumn("accepted", F.col("doc").isNotNull())
     return flatten.flatten_matches(parsed, keep=("modified_at", "accepted", "reason"))
 
@@ -184,15 +122,16 @@ def _routed(snapshot: DataFrame) -> DataFrame:
     return flatten.with_format(snapshot.where(F.col("accepted")).drop("accepted", "modified_at", "reason"))
 
 
-def _refill(spark: SparkSession, prior: DataFrame, state: DataFrame, newer: DataFrame, current: DataFrame) -> DataFrame:
-    """The filled and numbered rows after ``newer`` replaced its paths.
+def _refill(prior: DataFrame, state: DataFrame, newer: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``newer`` changes in the filled and numbered rows ``state``: the paths
+    whose rows are replaced, and the rows that replace them.
 
     Only rows whose values can change are refilled: the changed paths, rows
     with a blank city at a venue a changed row had or has, and rows with a
     blank event name whose team key a changed row had or has.  Their donors
     come from the current rows that share one of their venues or team keys.
     Numbering groups touched by a refilled row (before or after) are then
-    renumbered whole; every other row is copied from the previous state.
+    renumbered whole; every other row stays as it is.
     """
     changed_paths = newer.select("path").distinct()
     changed = _routed(prior.join(changed_paths, "path", "left_semi")).unionByName(_routed(newer))
@@ -226,72 +165,41 @@ def _refill(spark: SparkSession, prior: DataFrame, state: DataFrame, newer: Data
         .unionByName(refilled.select(*clean.NUMBER_GROUP))
         .distinct()
     )
-    kept = state.join(replaced, "path", "left_anti")
-    members = kept.join(groups, clean.NUMBER_GROUP, "left_semi").drop("event_match_number")
-    untouched = kept.join(groups, clean.NUMBER_GROUP, "left_anti")
+    members = state.join(replaced, "path", "left_anti").join(groups, clean.NUMBER_GROUP, "left_semi").drop("event_match_number")
     renumbered = clean.fill_numbers(members.unionByName(refilled.select(*members.columns)))
-    return untouched.unionByName(renumbered.select(*untouched.columns))
+    return stage(replaced.unionByName(members.select("path")), "stream-replaced"), renumbered.select(*state.columns)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Merge one micro-batch into the snapshot and update the clean state.
+def merge_matches(store: Snapshots, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch into the current match rows and the filled ones.
 
     The first batch fills and numbers every row; later batches refill only
-    the rows the batch can affect (see :func:`_refill`).  Outputs go to
-    folders named after the batch id and a commit file is written last, so a
-    replayed batch rewrites the same folders from the same inputs.
+    the rows the batch can affect (see :func:`_refill`).
     """
-    with scratch(spark):
-        _merge_batch(spark, batch, batch_id, folder)
-
-
-def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str) -> None:
-    prior_id = _committed(spark, folder, below=batch_id)
-    incoming = _flat_versions(batch)
-    if prior_id is None:
-        newer = incoming
-        merged = incoming
-    else:
-        prior = spark.read.parquet(f"{folder}/snapshot/v={prior_id}")
-        newer = incoming.join(prior.select("path", F.col("modified_at").alias("_old")), "path", "left").where(
-            F.col("_old").isNull() | (F.col("modified_at") > F.col("_old"))
-        ).drop("_old")
-        newer = stage(newer, "stream-newer")
-        merged = prior.join(newer.select("path"), "path", "left_anti").unionByName(newer)
-    merged.write.mode("overwrite").parquet(f"{folder}/snapshot/v={batch_id}")
-    current = spark.read.parquet(f"{folder}/snapshot/v={batch_id}")
-    if prior_id is None:
-        state = clean.fill_numbers(clean.filled_rows(_routed(current)))
+    prior = store.open(batch_id)
+    before = store.read(prior, "snapshot") if prior else None
+    newer = stage(_flat_versions(_newer(batch, before)), "stream-newer")
+    snapshot = store.replace(prior, batch_id, "snapshot", newer, newer)
+    current = store.read({"tables": {"snapshot": snapshot}}, "snapshot")
+    if prior is None:
+        rows = stage(clean.fill_numbers(clean.filled_rows(_routed(current))), "stream-filled")
+        replaced = rows
     else:
-        prior_state = spark.read.parquet(f"{folder}/state/v={prior_id}")
-        state = _refill(spark, prior, prior_state, newer, current)
-    state.write.mode("overwrite").parquet(f"{folder}/state/v={batch_id}")
-    _commit(spark, folder, batch_id)
+        replaced, rows = _refill(before, store.read(prior, "filled"), newer, current)
+    filled = store.replace(prior, batch_id, "filled", replaced, rows)
+    store.commit(batch_id, {"snapshot": snapshot, "filled": filled})
 
 
-def start_matches(stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    spark = stream.sparkSession
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, folder))
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+def start_matches(stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+    """Keep the cleaned match table under ``folder`` current."""
+    return _start(stream, folder, checkpoint, trigger, buckets, merge_matches)
 
 
 def current_rejected_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Paths whose latest version in the match stream was set aside."""
-    batch_id = _committed(spark, folder)
-    if batch_id is None:
-        raise RuntimeError(f"no committed batch under {folder}")
-    snapshot = spark.read.parquet(f"{folder}/snapshot/v={batch_id}")
-    return snapshot.where(~F.col("accepted")).select("path", "match_id", "reason")
+    return _committed(spark, folder, "snapshot").where("not accepted").select("path", "match_id", "reason")
 
 
 def current_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The clean match table of the latest committed batch."""
-    batch_id = _committed(spark, folder)
-    if batch_id is None:
-        raise RuntimeError(f"no committed batch under {folder}")
-    return clean.clean_columns(spark.read.parquet(f"{folder}/state/v={batch_id}"))
+    return clean.clean_columns(_committed(spark, folder, "filled"))

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from crease.operators import clean, flatten
 from crease.plans import build, from_files, ingest, reports
 from crease.sources import csv_tables, files
-from crease.streaming import upkeep
+from crease.streaming import snapshots, upkeep
 
 
 def _bag(df):
@@ -231,6 +231,47 @@ def test_stream_matches_refills_when_a_new_donor_arrives(spark):
     assert row["50"] == ("C1", "E1", 2) and row["40"] == ("C1", "E1", 1) and "70" not in row
 
 
+def _stored(folder):
+    return {os.path.relpath(d, folder) for d, _, found in os.walk(folder) if any(f.endswith(".parquet") for f in found)}
+
+
+def test_a_small_batch_rewrites_few_buckets(spark):
+    work = tempfile.mkdtemp(prefix="crease-stream-")
+    t = dt.datetime(2026, 10, 1)
+
+    def batch(rows):
+        return spark.createDataFrame([(p, m, len(b), b) for p, m, b in rows], "path string, modified_at timestamp, length long, content binary")
+
+    store = snapshots.Snapshots(spark, work, buckets=8)
+    upkeep.merge_deliveries(store, batch([(f"/x/{n}.json", t, _doc("ODI", str(n))) for n in range(40)]), 0)
+    first = _stored(work)
+    assert len(first) == 16 and all("v=0" in f for f in first)
+    for number in (1, 2):
+        upkeep.merge_deliveries(store, batch([("/x/7.json", t + number * dt.timedelta(hours=1), _doc("ODI", f"new{number}"))]), number)
+        assert len([f for f in _stored(work) if f"v={number}" in f]) == 2
+    assert len(_stored(work)) == 16 + 2  # the bucket as of the commit before is still there
+    got = [r.batter for r in upkeep.current_deliveries(spark, work).collect()]
+    assert sorted(got) == sorted([str(n) for n in range(40) if n != 7] + ["new2"])
+    # A batch that runs again starts from the same commit and changes nothing.
+    upkeep.merge_deliveries(snapshots.Snapshots(spark, work), batch([("/x/7.json", t + dt.timedelta(hours=2), _doc("ODI", "new2"))]), 2)
+    assert sorted(got) == sorted(r.batter for r in upkeep.current_deliveries(spark, work).collect())
+
+
+def test_versions_follow_time_when_clocks_go_back(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        store = snapshots.Snapshots(spark, tempfile.mkdtemp(prefix="crease-stream-"), buckets=2)
+        # 01:50 before and 01:10 after the clocks went back an hour.
+        for number, (time, batter) in enumerate([("05:50", "old"), ("06:10", "new"), ("05:55", "late")]):
+            batch = spark.createDataFrame([("/x/1.json", _doc("ODI", batter))], "path string, content binary")
+            batch = batch.selectExpr("path", f"timestamp'2026-11-01 {time}:00Z' as modified_at", "1L as length", "content")
+            upkeep.merge_deliveries(store, batch, number)
+        assert [r.batter for r in upkeep.current_deliveries(spark, store.folder).collect()] == ["new"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_empty_inputs_give_empty_tables(spark):
     from crease.schemas import MATCH_FILES_SCHEMA
 
