@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from crease.functions.columns import decimal_number, donor_order, is_blank, not_blank, null_if_empty
 from crease.operators.ranking import number_within_groups
 from crease.schemas import CLEAN_MATCH_SCHEMA, text_columns
+from crease.session import stage
 
 NUMBER_GROUP = ["format", "season", "event_name"]
 
@@ -193,11 +194,19 @@ def fill_numbers(kept: DataFrame, number: str = "number", out: str = "event_matc
     """Within each ``(format, season, event_name)`` group, rows without a
     number get ``max + 1, max + 2, …`` (or ``1, 2, …``) in order of
     ``match_id`` as text, ties by ``path``; numbered rows keep theirs and
-    holes and repeats stay.  One skew-safe pass numbers every group."""
-    numbered = number_within_groups(
-        kept, NUMBER_GROUP, ["match_id", "path"], out="_filled", counted=F.col(number).isNull(), base_max=number
-    )
-    return numbered.withColumn(out, F.coalesce(F.col(number), F.col("_filled"))).drop("_filled")
+    holes and repeats stay.
+
+    Only the keys of rows without a number are sorted and counted, safe from
+    skew; numbered rows are not shuffled, but for one maximum a group and task.
+    """
+    rows = stage(kept.withColumn("_row", F.monotonically_increasing_id()), "filled")
+    missing = rows.where(F.col(number).isNull())
+    largest = rows.where(F.col(number).isNotNull()).groupBy(*NUMBER_GROUP).agg(F.max(number).alias("_largest"))
+    ranked = number_within_groups(missing.select("_row", *NUMBER_GROUP, "match_id", "path"), NUMBER_GROUP, ["match_id", "path"], out="_rank")
+    following = F.coalesce("_largest", F.lit(0)) + F.col("_rank")
+    found = ranked.join(largest, NUMBER_GROUP, "left").select("_row", following.alias("_filled"))
+    numbered = rows.where(F.col(number).isNotNull()).withColumn(out, F.col(number))
+    return numbered.drop("_row").unionByName(missing.join(found, "_row").withColumn(out, F.col("_filled")).drop("_row", "_filled"))
 
 
 def fill_match_number(routed: DataFrame) -> DataFrame:

@@ -3,17 +3,21 @@
 Histograms, density curves, correlations, shares and wide tables are
 aggregations over the report rows; only their small results leave Spark.
 Values are first reduced to ``(value, count)`` pairs with a map-side
-combined aggregation, so the cost of a density curve grows with the number
-of distinct values, never with a pairing of all rows.
+combined aggregation and stored, so the report rows are read once and the cost
+of a density curve grows with the number of distinct values, never with a
+pairing of all rows.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.session import stage
+
 
 def top_k(df: DataFrame, measure: str, key: str, k: int, ascending: bool = False) -> DataFrame:
     """The ``k`` rows with the largest (or smallest) ``measure``.
@@ -45,11 +49,12 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     goes to bin ``floor(bins * (x - lo) / (hi - lo))`` computed in exact
     decimal arithmetic, the maximum into the last bin.
     """
-    vc = value_counts(df, col).withColumn("x", F.col("value").cast("decimal(24,6)"))
+    vc = stage(value_counts(df, col).withColumn("x", F.col("value").cast("decimal(24,6)")), "values")
+    half = F.lit(Decimal("0.5"))
     stats = vc.agg(F.min("x").alias("mn"), F.max("x").alias("mx"), F.sum("n").alias("total"))
     stats = stats.where(F.col("total") > 0).select(
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - F.lit(0.5)).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + F.lit(0.5)).otherwise(F.col("mx")).alias("hi"),
+        F.when(F.col("mn") == F.col("mx"), F.col("mn") - half).otherwise(F.col("mn")).alias("lo"),
+        F.when(F.col("mn") == F.col("mx"), F.col("mx") + half).otherwise(F.col("mx")).alias("hi"),
     )
     lo = stats.select("lo").scalar()
     hi = stats.select("hi").scalar()
@@ -87,7 +92,7 @@ def density_curve(df: DataFrame, col: str, bins: int, points: int = 200) -> Data
     histogram counts.  No rows for fewer than two values or zero spread.
     Each distinct value contributes to every point, weighted by its count.
     """
-    vc = value_counts(df, col).withColumn("x", F.col("value").cast("double"))
+    vc = stage(value_counts(df, col).withColumn("x", F.col("value").cast("double")), "values")
     n = F.sum("n")
     mean = F.try_divide(F.sum(F.col("n") * F.col("x")), n)
     stats = vc.agg(

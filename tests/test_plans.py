@@ -57,5 +57,23 @@ def test_match_rows_read_only_the_header(spark, data_dir):
     assert "info" in scan and "innings" not in scan
 
 
+@pytest.mark.parametrize("name", ["margin_histogram", "margin_density", "overs_histogram", "overs_density"])
+def test_chart_statistics_read_only_the_counted_values(spark, data_dir, name):
+    read = getattr(from_files, name)(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert read and all("/values-" in file for file in read)
+
+
+def test_numbering_sorts_only_keys_of_unnumbered_matches(spark, data_dir, monkeypatch):
+    from crease.operators import clean
+
+    ranked = []
+    number = clean.number_within_groups
+    monkeypatch.setattr(clean, "number_within_groups", lambda df, *args, **options: ranked.append(df) or number(df, *args, **options))
+    kept = clean.filled_rows(from_files.routed(spark, f"{data_dir}/sf0.01"))
+    clean.fill_numbers(kept)
+    assert set(ranked[0].columns) == {"_row", "format", "season", "event_name", "match_id", "path"}
+    assert 0 < ranked[0].count() == kept.where("number is null").count() < kept.count()
+
+
 def test_archive_expansion_is_the_python_step(spark, data_dir):
     assert "MapInPandas" in plan(from_files.unzip_archives(spark, f"{data_dir}/sf0.001"))
