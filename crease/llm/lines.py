@@ -10,12 +10,27 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.session import stage
+
 _TRIMMED = " \t\n\u000b\f\r"
 
 
 def _key(line: Column) -> Column:
     """A line without white space at its ends and with A-Z lower-cased."""
-    return F.translate(F.btrim(line, F.lit(_TRIMMED)), string.ascii_uppercase, string.ascii_lowercase)
+    line = F.btrim(line, F.lit(_TRIMMED))
+    plain = F.octet_length(line) == F.length(line)  # ASCII alone, which is lower-cased much faster
+    return F.when(plain, F.lower(line)).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def _without(lines: Column, lost: Column) -> Column:
+    """An array without the places in ``lost``, which are in order.
+
+    Copies the runs between them, so long texts take time in proportion.
+    """
+    runs = lambda held: F.zip_with(
+        F.concat(F.array(F.lit(-1)), lost), F.concat(lost, F.array(F.size(held))), lambda before, end: F.slice(held, before + 2, end - before - 1)
+    )
+    return F.flatten(F.transform(F.array(lines), lambda held: F.flatten(runs(held))))  # splits the text once, not for each run
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -32,25 +47,24 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
     empty text; a document that loses all lines gets an empty text.  An empty
     table stays empty.  ``doc_id`` must be unique and not null.
 
-    Keys are hashed to 128 bits and counted with map-side partial sums, so a
-    line of a third of all documents costs one row per task.  Only documents
-    that lose something meet their dropped hashes again.
+    Each line's key is hashed to 128 bits once and kept with its place.  Lines
+    are counted with map-side partial sums, and the few that repeat are staged,
+    so that Spark knows their size: it sends them to the tasks when they are
+    small and otherwise splits the tasks of very common lines.
     """
-    hashed = lambda line: F.struct(F.xxhash64(_key(line)).alias("h1"), F.xxhash64(F.lit(1), _key(line)).alias("h2"))
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    long_lines = F.filter(lines, lambda line: F.length(_key(line)) >= min_length)
-    held = docs.select(F.col(doc_id).alias("doc"), F.explode(F.array_distinct(F.transform(long_lines, hashed))).alias("line")).select("doc", "line.*")
-    common = (
-        held.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.max("doc").alias("keeper")).where(F.col("n") >= min_documents)
-    )
+    each = docs.select(F.col(doc_id).alias("doc"), F.posexplode(lines).alias("at", "line")).where(F.length("line") >= min_length)
+    key = _key(F.col("line"))
+    held = stage(each.where(F.length(key) >= min_length).select("doc", "at", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")), "long-lines")
+    seen = held.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min("doc").alias("first"), F.max("doc").alias("keeper"))
+    seen = stage(seen.where((F.col("n") >= min_documents) & (F.col("first") < F.col("keeper"))).select("h1", "h2", "keeper"), "repeated-lines")
+    holders = held.join(seen, ["h1", "h2"]).select("h1", "h2", "keeper", "doc").distinct()  # a line may repeat within a document
+    common = stage(holders.groupBy("h1", "h2", "keeper").count().where(F.col("count") >= min_documents).drop("count"), "common-lines")
     lost = (
         held.join(common, ["h1", "h2"]).where("doc < keeper")
-        .groupBy(F.col("doc").alias("__doc")).agg(F.collect_set(F.struct("h1", "h2")).alias("__lost"))
+        .groupBy(F.col("doc").alias("__doc")).agg(F.array_sort(F.collect_list("at")).alias("__lost"))
     )
-    kept = F.when(
-        F.col("__lost").isNotNull(),
-        F.filter(lines, lambda line: (F.length(_key(line)) < min_length) | ~F.array_contains(F.col("__lost"), hashed(line))),
-    ).otherwise(lines)
     joined = docs.join(lost, F.col(doc_id) == F.col("__doc"), "left")
-    out = joined.withColumns({"__kept": kept, "n_lines": F.size(lines).cast("long")})
-    return out.withColumns({"n_dropped": F.col("n_lines") - F.size("__kept"), text: F.array_join("__kept", "\n")}).drop("__doc", "__lost", "__kept")
+    kept = F.when(F.col("__lost").isNull(), F.coalesce(F.col(text), F.lit(""))).otherwise(F.array_join(_without(lines, F.col("__lost")), "\n"))
+    counts = {"n_lines": F.size(lines).cast("long"), "n_dropped": F.coalesce(F.array_size("__lost"), F.lit(0)).cast("long")}
+    return joined.withColumns(counts | {text: kept}).drop("__doc", "__lost")

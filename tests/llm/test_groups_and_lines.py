@@ -78,6 +78,21 @@ def test_lines_equal_plain_python(docs, texts):
     assert sum(x[1] for x in got.values()) > 10
 
 
+def test_lines_of_very_long_texts(spark):
+    lines = [f"{'Shared' if k % 3 else 'own {}'} line {k} of a very long text in many documents" for k in range(60_000)]
+    df = spark.createDataFrame([(i, "\n".join(lines).replace("{}", str(i))) for i in range(5)], "doc_id long, text string")
+    own = [x for x in lines if x.startswith("own")]
+    for r in drop_repeated_lines(df).collect():
+        assert (r.n_lines, r.n_dropped) == (60_000, 40_000 if r.doc_id < 4 else 0)
+        assert r.text == "\n".join(own if r.doc_id < 4 else lines).replace("{}", str(r.doc_id))
+
+
+def test_copies_within_one_document_are_not_counted_as_documents(spark):
+    line = "a line that stands ten times in each of four documents"
+    df = spark.createDataFrame([(i, "\n".join([line] * 10)) for i in range(4)], "doc_id long, text string")
+    assert [r.n_dropped for r in drop_repeated_lines(df).collect()] == [0] * 4
+
+
 def test_lines_of_an_empty_table(no_docs):
     assert drop_repeated_lines(no_docs).collect() == []
 
