@@ -35,15 +35,17 @@ _PARTS = _INLINE | frozenset("address blockquote caption dd dl dt figcaption fig
 #: Words in class, id or role that mark menus, adverts, notices and comments.
 _MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer menu nav navbar navigation newsletter notice popup promo promoted related respond share sharing sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "adsbygoogle adsense discussion footer menu nav navbar navigation newsletter notice popup promo promoted related replies reply "
+    "respond responses share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 #: Those of them that mark readers' comments, which may be longer than the article.
-_REPLIES = frozenset("comment comments disqus respond".split())
+_REPLIES = frozenset("comment comments discussion disqus replies reply respond responses".split())
 _WORDS = re.compile(r"[A-Za-z]+")
 #: Names that say what an element is about or has beside it, not what it is.
 _ABOUT = re.compile(r"(?<!\S)(?:(?:category|tag|has|no|with)-\S+|\S+-(?:open|closed)(?!\S))")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: How markup starts that the parser could not finish.
+_UNCLOSED = re.compile("<[A-Za-z/!?]")
 _SMOOTHING = 1.0
 
 
@@ -78,6 +80,22 @@ class _Blocks(HTMLParser):
         self.parts: list[tuple[str, int]] = []
         self.tags = 0
 
+    def read(self, page: str) -> None:
+        """Parse a whole page in time in proportion to its length.
+
+        A comment that never closes reaches to the end of the page.  A tag with
+        a quote that never closes ends at its first ``>``, or with the page.
+        """
+        self.feed(page.replace("<![", "<! "))  # marked sections are comments in HTML
+        while not self.cdata_elem and _UNCLOSED.match(self.rawdata):
+            rest, self.rawdata = self.rawdata, ""
+            end = -1 if rest.startswith("<!--") else rest.find(">")
+            if end >= 0:
+                self.feed(rest[end + 1 :])
+        if not self.cdata_elem:  # the rest of an open script is no text
+            self.close()
+        self._end_block()
+
     def _end_block(self) -> None:
         if any(not text.isspace() for text, _ in self.parts):
             self.blocks.append(_Block(self.parts, self.tags, self.open[-1][2]))
@@ -209,12 +227,25 @@ def _container(elements: list[_Element], places: list[int], content: set[int]) -
     return inside
 
 
+def _articles(wholes: list[int], texts: list[str], tags: list[int], content: np.ndarray) -> set[int]:
+    """The articles that hold content, and others of like size and ratio:
+    a story may be cut into several."""
+    found = {wholes[k] for k in content} - {0}
+    if not found:
+        return found
+    sizes, passed = Counter(), Counter()
+    for whole, text, n in zip(wholes, texts, tags):
+        sizes[whole] += len(text)
+        passed[whole] += n
+    ratio = lambda whole: sizes[whole] / max(passed[whole], 1)
+    size, least = max(sizes[w] for w in found), min(map(ratio, found))
+    return found | {w for w in sizes if w and 4 * sizes[w] >= size and 2 * ratio(w) >= least}
+
+
 def main_text(page: str | None) -> str:
     """The article of one page, its blocks joined by newlines."""
     reader = _Blocks()
-    reader.feed(page or "")
-    reader.close()
-    reader._end_block()
+    reader.read(page or "")
     elements, counted = reader.elements, _counted(reader.elements, reader.blocks)
     texts, tags, places, passed = [], [], [], 0
     for block in reader.blocks:
@@ -228,8 +259,7 @@ def main_text(page: str | None) -> str:
         return ""
     content = _high(texts, tags)
     wholes = [elements[at].whole for at in places]
-    kept = {wholes[k] for k in content if wholes[k]}
-    if kept:
+    if kept := _articles(wholes, texts, tags, content):
         return "\n".join(t for t, whole in zip(texts, wholes) if whole in kept)
     inside = _container(elements, places, {places[k] for k in content})
     return "\n".join(t for k, t in enumerate(texts) if inside[places[k]] or k == content[0] - 1)  # with the heading above
