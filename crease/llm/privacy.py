@@ -24,6 +24,7 @@ _PATTERNS = {
 KINDS = [*_PATTERNS, "term"]
 _PART_OF_ADDRESS = "^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 _WORD = r"\p{L}{2,}+"
+_BLOCK = 2048
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -123,6 +124,27 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_documents: i
     return both.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("start", rank, "kind", "end"))).alias("spans"))
 
 
+def _cut(text: Column, cuts: Column) -> Column:
+    """The text before each cut, from its ``from`` to its ``start``, with the
+    cut's label.
+
+    A position is found by walking through the text, so long texts are first
+    divided into blocks, and only a block is walked through.
+    """
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(at / _BLOCK).cast("int") for at in (start, end))
+        block = lambda at: F.coalesce(F.get(blocks, at), F.lit(""))
+        within = lambda at: (at % _BLOCK).cast("int")
+        inner = F.array_join(F.slice(blocks, first + 2, last - first - 1), "")
+        return F.when(first >= last, F.substring(block(first), within(start) + 1, F.greatest(end - start, F.lit(0)).cast("int"))).otherwise(
+            F.concat(F.substring(block(first), within(start) + 1, F.lit(_BLOCK)), inner, F.substring(block(last), F.lit(1), within(end)))
+        )
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    # The outer array has one entry, so that the text is divided once.
+    return F.flatten(F.transform(F.array(blocks), lambda held: F.transform(cuts, lambda c: F.concat(piece(held, c["from"], c["start"]), c["label"]))))
+
+
 def remove_personal_data(docs: DataFrame, threshold: float = 0.8, min_documents: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind, as in ``<EMAIL>``.
 
@@ -139,9 +161,8 @@ def remove_personal_data(docs: DataFrame, threshold: float = 0.8, min_documents:
         .agg(F.array_sort(F.collect_list(F.struct("s.start", "s.rank", "from", "label"))).alias("__cuts"), F.max("s.end").alias("__end"))
     )
     body = F.col(text)
-    pieces = F.transform("__cuts", lambda c: F.concat(F.substring(body, c["from"].cast("int") + 1, F.greatest(c["start"] - c["from"], F.lit(0)).cast("int")), c["label"]))
     rest = F.substring(body, F.col("__end").cast("int") + 1, F.length(body))
-    cleaned = F.when(F.col("__cuts").isNull(), body).otherwise(F.concat(F.array_join(pieces, ""), rest))
+    cleaned = F.when(F.col("__cuts").isNull(), body).otherwise(F.concat(F.array_join(_cut(body, F.col("__cuts")), ""), rest))
     held = _may_hold(body)  # the others need no join
     changed = docs.where(held).join(cuts, F.col(doc_id) == F.col("__doc"), "left").withColumn(text, cleaned)
     return docs.where(~held).unionByName(changed.drop("__doc", "__cuts", "__end"))
