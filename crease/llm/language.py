@@ -29,6 +29,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and probability of each text."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         means, lettered = ngrams.mean_weights(texts, self.weights, _SIZES)
         chances = _softmax((means + self.bias) / self.temperature)
         best = chances.argmax(1)
@@ -75,13 +77,14 @@ def train_language_model(docs: DataFrame, language: str = "lang", text: str = "t
     driver, whatever the table holds; rows without text or language are left
     out.  One row in five of them sets the temperature that turns scores into
     probabilities.  Features are TF-IDF values of hashed character n-grams.
-    Needs at least one labelled row; one language alone is always predicted.
+    One language alone is always predicted.  Without any labelled row the model
+    knows no language and finds every text unknown.
     """
     labelled = docs.where(F.col(text).isNotNull())
     sample = ngrams.bounded_sample(labelled, F.col(language), F.col("doc_id") if key is None else key, rows_per_language)
     found = sample.select("label", F.col(text).alias("text")).toArrow().to_pydict()
     if not found["label"]:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel([], np.zeros((1 << _BITS, 0), np.float32), np.zeros(0), 1.0)
     order = sorted(range(len(found["label"])), key=lambda k: (found["label"][k], found["text"][k]))
     languages = sorted(set(found["label"]))
     labels = np.array([languages.index(found["label"][k]) for k in order])

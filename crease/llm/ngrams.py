@@ -30,6 +30,8 @@ def letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     raw = np.frombuffer(" ".join(["", *((t or "") for t in texts), ""]).encode("utf-32-le", "replace"), np.uint32)
     codes = np.where(raw < 0x20000, _folded()[np.minimum(raw, 0x1FFFF)], raw)
+    if len(high := np.unique(raw[raw >= 0x20000])):
+        codes[np.isin(raw, [c for c in high if not chr(c).isalpha()])] = _SPACE
     starts = np.concatenate([[0], np.cumsum([len(t or "") + 1 for t in texts])])
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != _SPACE) | (codes[:-1] != _SPACE)

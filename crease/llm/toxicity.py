@@ -83,14 +83,15 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic
 
     About ``rows_per_label`` documents of each label (0 and 1) are brought to
     Spark's driver, whatever the tables hold.  Null labels and texts are left
-    out; both labels must occur.
+    out.  Unless texts of both labels occur there is nothing to tell apart, and
+    every text gets the same score, below one half.
     """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     sample = ngrams.bounded_sample(known, F.col("label"), F.col("doc_id"), rows_per_label)
     found = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label").toArrow().to_pydict()
     if len(set(found["label"])) < 2:
-        raise ValueError("learning needs texts of both labels")
+        return ToxicityModel(np.zeros((1 << _BITS, 1), np.float32), -1.0)
     order = np.argsort(found["doc_id"])
     toxic = np.array(found["label"])[order]
     return fit_toxicity([found["text"][k] for k in order], toxic, counts[1] / (counts[0] + counts[1]))

@@ -26,6 +26,20 @@ def test_languages_are_told_apart_on_unseen_texts(spark, data_dir, docs, no_docs
     assert language.identify_language(no_docs, model).collect() == []
 
 
+def test_tags_and_private_characters_are_no_letters(spark):
+    model = language.train_language_model(spark.createDataFrame([(1, "some text", "en")], "doc_id long, text string, lang string"))
+    flag = "\U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f"
+    assert model.predict([flag, "\U000f0000", "\U00020000"])[0] == ["und", "und", "en"]
+
+
+def test_classifiers_that_learnt_from_nothing(docs, no_docs):
+    unknown = language.identify_language(docs, language.train_language_model(no_docs)).collect()
+    assert {(r.lang_pred, r.score) for r in unknown} == {("und", 0.0)} and len(unknown) == docs.count()
+    model = toxicity.train_toxicity_model(no_docs, no_docs.selectExpr("doc_id", "1 as toxic"))
+    scores = {r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert len(scores) == 1 and 0 < scores.pop() < 0.5
+
+
 def test_toxic_words_are_found_in_unseen_texts(spark, docs, no_docs):
     def text(k):
         words = prose(k, 150).split()
@@ -147,6 +161,42 @@ def test_words_that_give_an_address_away_are_removed_from_the_whole_text(spark):
             assert cleaned[k] == text
 
 
+def test_many_spans_of_one_long_text_are_replaced(spark):
+    r = random.Random(8)
+    gap = lambda: "é𝒳 \n"[: r.randint(1, 4)] + "x" * r.choice([0, 1, 2047, 5000] if r.random() < 0.01 else [0, 3])
+    parts = [gap() for _ in range(20_000)]
+    text = " 10.0.0.1 ".join(parts)
+    cleaned = privacy.remove_personal_data(spark.createDataFrame([(1, text), (2, "10.0.0.1"), (3, None)], "doc_id long, text string"))
+    assert {x.doc_id: x.text for x in cleaned.collect()} == {1: " <IP> ".join(parts), 2: "<IP>", 3: None}
+
+
+_TEXT = "<p>" + "words of the story " * 20 + "</p>"
+_STORY = ("words of the story " * 20).strip()
+
+
+@pytest.mark.parametrize(
+    "page, paragraphs",
+    [
+        (f"<article>{_TEXT * 2}</article><article>{_TEXT * 2}</article>", 4),
+        (f"<article>{_TEXT * 4}</article><article><a href=x>Another story</a></article>", 4),
+        (f"{_TEXT * 3}<!-- never closed {_TEXT}", 3),
+        (f"{_TEXT * 3}<a href='never closed", 3),
+        (f"{_TEXT * 2}<a href='never closed>{_TEXT}", 3),
+        (f"<![ x]><![if !IE]>{_TEXT * 2}<![endif]-->", 2),
+        (f"{_TEXT * 2}<script>if (a <b", 2),
+        (f"{_TEXT * 2}<section id=replies><p>Nice one</p></section>", 2),
+        (f"{_TEXT * 2}<ins class='adsbygoogle'>Buy now</ins>", 2),
+    ],
+)
+def test_broken_markup_and_split_articles(page, paragraphs):
+    assert pages.main_text(page).split("\n") == [_STORY] * paragraphs
+
+
+@pytest.mark.parametrize("start", ["<a ", "<!--", "<![", "<a href='", "<?", "<script><b>", "</a "])
+def test_markup_that_never_closes_has_no_text(start):
+    assert pages.main_text(start * 100_000) == ""
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
