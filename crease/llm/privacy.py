@@ -62,13 +62,21 @@ def personal_spans(texts: DataFrame) -> DataFrame:
 
 
 def _may_hold(text: Column) -> Column:
-    """Whether a text has a match of some kind; the others have no spans."""
-    return F.coalesce(reduce(Column.__or__, (text.rlike(pattern) for pattern in _PATTERNS.values())), F.lit(False))
+    """Whether a text has a match of some kind; the others have no spans.
+
+    Most texts lack the signs that addresses and phone numbers need.
+    """
+    signs = {"email": text.contains("@"), "phone": text.contains("+")}
+    matches = (signs.get(kind, F.lit(True)) & text.rlike(pattern) for kind, pattern in _PATTERNS.items())
+    return F.coalesce(reduce(Column.__or__, matches), F.lit(False))
 
 
-def disclosing_terms(texts: DataFrame, spans: DataFrame, threshold: float, min_documents: int) -> DataFrame:
+def disclosing_terms(texts: DataFrame, candidates: DataFrame, spans: DataFrame, threshold: float, min_documents: int) -> DataFrame:
     """Spans of words that reveal personal data of the same document.
 
+    ``candidates`` are the rows of ``texts`` that hold the ``spans``, others
+    among them do no harm.
+
     A word's information about a value is their pointwise mutual information
     over all documents, as a share of the value's own information: 1 if the
     word occurs only in documents with the value, 0 if they are unrelated.
@@ -87,7 +95,6 @@ def disclosing_terms(texts: DataFrame, spans: DataFrame, threshold: float, min_d
     words = F.regexp_extract_all(F.regexp_replace("text", _PATTERNS["email"], " "), F.lit(_WORD), F.lit(0))
     words = F.explode(F.array_distinct(F.transform(words, lambda w: F.xxhash64(F.lower(w))))).alias("word")
     everywhere = texts.select(words).groupBy("word").agg(F.count("*").alias("of_word")).where(F.col("of_word") >= min_documents)
-    candidates = texts.where(_may_hold(F.col("text")))
     near = candidates.join(holders.groupBy("doc").agg(F.min("own").alias("least")), "doc").select("doc", "least", words)
     near = near.join(everywhere, "word").where(may_tell("least")).drop("least").join(holders, "doc").where(may_tell("own"))
     near = stage(near, "words-with-data")
@@ -117,8 +124,9 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_documents: i
     unique and not null.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    base = stage(personal_spans(texts), "personal-data")
-    terms = disclosing_terms(texts, base, threshold, min_documents)
+    candidates = stage(texts.where(_may_hold(F.col("text"))), "texts-with-data")
+    base = stage(personal_spans(candidates), "personal-data")
+    terms = disclosing_terms(texts, candidates, base, threshold, min_documents)
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int").alias("rank")
     both = base.select("doc", "kind", "start", "end").unionByName(terms)
     return both.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("start", rank, "kind", "end"))).alias("spans"))
