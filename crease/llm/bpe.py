@@ -24,7 +24,7 @@ _WORD_END = "\0"
 _MOST_WORDS = 600_000
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in the vocabulary.
 
     Printable Latin-1 bytes stand for themselves; the others follow from
@@ -49,7 +49,7 @@ class WordCodec:
         self.texts = {i: token for token, i in self.vocab.items()}
         self.ranks = {tuple(map(inner, pair)): rank for rank, pair in enumerate(model["merges"])}
         self.longest = max(map(len, self.vocab))
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.cut_words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))

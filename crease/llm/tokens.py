@@ -4,25 +4,49 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
+from crease.llm.bpe import byte_letters
+
+_CUT = b"\xff"  # no byte of UTF-8, so it marks a cut in any text
 #: White space whose grouping depends on what stands on both sides of a space.
-_LONG_GAP = re.compile(r"\s (?:\s|$)")
+_LONG_GAP = r"[\pZ\pC] (?:[\pZ\pC]|$)"
+#: Letters in every version of Unicode: Latin, Greek and Cyrillic.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԯ"
+_WORD = re.compile(f" ?[{_LETTERS}]+").fullmatch
+_MARK = "!"  # stands between words, which hold none
 _MOST_WORDS = 400_000
-_GROUP_CHARS = 4_000_000
+_GROUP_CHARS = 2_000_000
+
+#: Ids of several strings in a row, and where those of each string begin and end.
+Ids = tuple[np.ndarray, np.ndarray]
+
+
+def _join(parts: pa.ListArray, encode: Callable[[pa.Array], Ids]) -> Ids:
+    """The ids of every list of strings; equal strings are encoded once."""
+    coded = parts.values.dictionary_encode()
+    ids, bounds = encode(coded.dictionary)
+    at = coded.indices.to_numpy()
+    lengths = np.diff(bounds)[at]
+    ends = np.append(0, np.cumsum(lengths))
+    place = np.arange(ends[-1]) + np.repeat(bounds[at] - ends[:-1], lengths)
+    return ids[place], ends[parts.offsets.to_numpy()]
 
 
 class TokenReader:
     """Encodes texts, remembering the ids of words seen before.
 
-    The tokenizer never joins a space to what stands before it, so a text can
-    be cut before its single spaces and the parts encoded on their own.  Texts
-    with longer gaps go to the tokenizer whole.  The new words of many texts are
+    The tokenizer never joins a space to what stands before it, nor a letter to
+    a punctuation mark or line end after it, so a text can be cut there and the
+    parts encoded on their own.  Where white space is longer, only its first
+    space is cut off from the word before.  The new parts of many texts are
     encoded in one call.  ``_MOST_WORDS`` bounds the memory, not the result: a
     full table starts anew.
     """
@@ -32,22 +56,51 @@ class TokenReader:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The same merges for words that are already cut and spelt in the vocabulary's letters.
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = Split(_MARK, "isolated")
+        self.letters = dict(enumerate(byte_letters()))
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, parts: list[str]) -> None:
         if len(self.known) > _MOST_WORDS:
             self.known = {}
-        new = list(words - self.known.keys())
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
-        ends = [4 * n for n in accumulate(map(len, ids), initial=0)]
-        self.known.update((word, data[a:b]) for word, a, b in zip(new, ends, ends[1:]))
-
-    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [[t] if "\0" in t or _LONG_GAP.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        self._learn(set(chain.from_iterable(cut)))
-        for parts in cut:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
+        words, rest = [], []
+        for part in parts:
+            if part not in self.known:
+                (words if _WORD(part) else rest).append(part)
+        # One long text of words and marks takes half the time of as many texts.
+        letters = _MARK.join([*words, ""]).encode().decode("latin-1").translate(self.letters)
+        ids = np.array(self.merger.encode_batch_fast([letters], add_special_tokens=False)[0].ids, np.uint32)
+        marks = ids == self.merger.token_to_id(_MARK)
+        self._keep(words, ids[~marks], np.flatnonzero(marks) - np.arange(len(words)))
+        if rest:
+            found = self.tokenizer.encode_batch([rest], is_pretokenized=True, add_special_tokens=False)[0]
+            lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(rest))
+            self._keep(rest, np.array(found.ids, np.uint32), np.cumsum(lengths))
+
+    def _keep(self, parts: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, stops = ids.tobytes(), (4 * ends).tolist()
+        self.known.update((part, data[a:b]) for part, a, b in zip(parts, [0, *stops], stops))
+
+    def _encode_parts(self, parts: pa.Array) -> Ids:
+        strings = parts.to_numpy(zero_copy_only=False).tolist()
+        self._learn(strings)
+        found = [self.known[s] for s in strings]
+        return np.frombuffer(b"".join(found), np.uint32), np.append(0, np.cumsum([len(x) // 4 for x in found], dtype=np.int64))
+
+    def _encode_words(self, words: pa.Array) -> Ids:
+        marked = pc.replace_substring_regex(words, f"([{_LETTERS}])([.,;:!?\n])", rb"\1" + _CUT + rb"\2")
+        return _join(pc.split_pattern(marked, _CUT), self._encode_parts)
+
+    def _encode_group(self, group: list[str]) -> Iterator[np.ndarray]:
+        texts = pa.array(group, pa.large_string())
+        gaps = pc.match_substring_regex(texts, _LONG_GAP)
+        marked = pc.replace_substring(texts, " ", _CUT + b" ")
+        careful = pc.replace_substring_regex(texts.filter(gaps), r"([^\pZ\pC]) ", rb"\1" + _CUT + b" ")
+        ids, ends = _join(pc.split_pattern(pc.replace_with_mask(marked, gaps, careful), _CUT), self._encode_words)
+        for a, b in zip(ends, ends[1:]):
+            yield ids[a:b]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as unsigned 32-bit numbers."""
@@ -58,7 +111,8 @@ class TokenReader:
             if chars >= _GROUP_CHARS:
                 yield from self._encode_group(group)
                 group, chars = [], 0
-        yield from self._encode_group(group)
+        if group:
+            yield from self._encode_group(group)
 
     def forget_words(self) -> None:
         """Give back the memory of the words seen so far."""

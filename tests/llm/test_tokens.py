@@ -43,6 +43,20 @@ def test_cut_texts_encode_like_whole_ones(odd_texts):
     assert [x.tolist() for x in got] == _ids("byte_bpe_50k.json", odd_texts)
 
 
+def test_words_with_marks_and_gaps_encode_like_whole_texts():
+    r = random.Random(3)
+    parts = ["word", " été", "Ñandú", "ώρα", " слово", "日本", "x\u0301", "7", " ", "  ", "\n", "\n\n", "\r\n", "\xa0", "\u3000", "\x1c", "\x85", ",", ".", "!", "!!", "'s", "...", "×", "<|endoftext|>", "\0"]
+    texts = ["".join(r.choices(parts, k=r.randint(0, 12))) for _ in range(20_000)]
+    got = TokenReader(_file("byte_bpe_50k.json")).encode([None, *texts])
+    assert [x.tolist() for x in got] == [[], *_ids("byte_bpe_50k.json", texts)]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    reader = TokenReader(_file("byte_bpe_50k.json"))
+    list(reader.encode(["a word, a word. a word\na word", "a word  \n a word!"]))
+    assert sorted(p for p in reader.known if "word" in p) == [" word"]
+
+
 def test_table_round_trip(docs, texts, no_docs):
     file = _file("word_bpe_49k.json")
     got = {r.doc_id: (np.frombuffer(r.ids, np.uint32).tolist(), r.text) for r in decode_ids(encode_texts(docs, file), file).collect()}
